@@ -21,6 +21,7 @@ RECOMMENDED_CONF = {
     # when pages are large.
     "spark.sql.execution.arrow.maxRecordsPerBatch": "256",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
 }
 
 
