@@ -29,6 +29,7 @@ import html
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 COMMENT = r"(?s)<!--.*?-->"
 SCRIPT_OR_STYLE = r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>"
@@ -38,7 +39,7 @@ FIRST_TITLE = r"(?is)<title\b[^>]*>(.*?)</title\s*>"
 COLLAPSIBLE_SPACE = r"[ \t\r\n\f]+"
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def decode_character_references(text: pd.Series) -> pd.Series:
     """Decode HTML character references; text without ``&`` passes unchanged."""
     return text.map(lambda s: html.unescape(s) if isinstance(s, str) and "&" in s else s)

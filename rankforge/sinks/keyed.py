@@ -1,0 +1,59 @@
+"""A keyed table kept as versioned Parquet snapshots.
+
+``upsert(updates, version)`` replaces the rows whose key appears in
+``updates`` and writes the result as snapshot ``version``; readers see the
+newest snapshot whose write completed.  A snapshot is derived only from the
+newest complete snapshot *before* its version, so writing the same version
+again (a replayed micro-batch after a restart) gives the same table: upserts
+are idempotent per version.  Keys compare null-safely.
+
+Each snapshot rewrites the table; with a lakehouse format available, a MERGE
+statement would update the changed rows in place instead.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, key: list[str]):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.key = list(key)
+
+    def _fs_path(self, sub: str | None = None):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(self.path if sub is None else f"{self.path}/{sub}")
+        return p, p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def versions(self) -> list[int]:
+        """Versions whose write completed, ascending."""
+        root, fs = self._fs_path()
+        if not fs.exists(root):
+            return []
+        found = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("v=") and fs.exists(status.getPath().suffix("/_SUCCESS")):
+                found.append(int(name[2:]))
+        return sorted(found)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest complete snapshot (older than ``before`` when given)."""
+        versions = [v for v in self.versions() if before is None or v < before]
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(f"{self.path}/v={versions[-1]}")
+
+    def upsert(self, updates: DataFrame, version: int) -> None:
+        base = self.read(before=version)
+        keys = updates.select(*self.key).distinct()
+        cond = [base[k].eqNullSafe(keys[k]) for k in self.key]
+        kept = base.join(keys, cond, "left_anti")
+        merged = kept.unionByName(updates.select(*base.columns))
+        merged.write.mode("overwrite").parquet(f"{self.path}/v={version}")
+
+
