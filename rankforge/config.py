@@ -56,15 +56,16 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, durable: bool = True) -> DataFrame:
     """Compute ``df`` once for several later uses.
 
-    With a checkpoint folder the result is written there and the lineage is cut,
-    so a lost executor never forces the upstream work to run again.  Without
-    one, the rows are persisted in memory and on local disk; lost blocks are then
-    recomputed from the lineage.
+    With ``durable`` and a checkpoint folder, the result is written there and
+    the lineage is cut, so a lost executor never forces the upstream work to
+    run again.  Otherwise the rows are persisted in memory and on local disk;
+    lost blocks are then recomputed from the lineage (cheap for the small
+    tables that use ``durable=False``).
     """
-    if checkpoint_dir(df.sparkSession):
+    if durable and checkpoint_dir(df.sparkSession):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
@@ -72,8 +73,11 @@ def materialize(df: DataFrame) -> DataFrame:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Mark ``df`` for broadcast only when a count proves it is small.
 
-    The count runs a cheap job over ``df``; tables above ``max_rows`` are left
-    unmarked, so the join that uses them shuffles both sides instead.
+    ``df`` is persisted and counted, so the join that follows reuses the
+    computed rows instead of running the upstream plan again.  Tables above
+    ``max_rows`` are left unmarked, and the join that uses them shuffles both
+    sides instead (adaptive execution then splits skewed partitions).
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    n = kept.count()
+    return F.broadcast(kept) if n <= max_rows else kept

@@ -34,25 +34,23 @@ def field_lengths(tokens: DataFrame, keep: tuple[str, ...] = ("record_id", "doc_
     return tokens.select(*keep, "field", F.size("tokens").alias("length"))
 
 
-def _entry(term, occurrences, documents):
-    return F.named_struct(F.lit("term"), term, F.lit("occ"), occurrences, F.lit("docs"), documents)
-
-
 def term_counts(tokens: DataFrame) -> DataFrame:
     """Per field and term: ``cf`` (occurrences) and ``df`` (rows containing it).
 
-    The row with a null term holds the field's number of rows in ``df`` and its
-    total token count in ``cf``.
+    Each row explodes once over its tokens, then its distinct tokens, then one
+    null entry; the position tells which part an entry comes from, so a single
+    aggregation yields both counts without any per-element lambda.  The row
+    with a null term holds the field's number of rows in ``df`` and its total
+    token count in ``cf``.
     """
-    one, zero = F.lit(1).cast("long"), F.lit(0).cast("long")
-    entries = F.concat(
-        F.transform("tokens", lambda t: _entry(t, one, zero)),
-        F.transform(F.array_distinct("tokens"), lambda t: _entry(t, zero, one)),
-        F.array(_entry(F.lit(None).cast("string"), F.size("tokens").cast("long"), one)),
-    )
-    return (tokens.select("field", F.inline(entries))
-            .groupBy("field", "term")
-            .agg(F.sum("occ").alias("cf"), F.sum("docs").alias("df")))
+    entries = F.concat("tokens", F.array_distinct("tokens"), F.array(F.lit(None).cast("string")))
+    cells = tokens.select("field", F.size("tokens").alias("_n"),
+                          F.posexplode(entries).alias("_pos", "term"))
+    summary = F.col("term").isNull()
+    occurrence = F.col("_pos") < F.col("_n")
+    return cells.groupBy("field", "term").agg(
+        F.sum(F.when(summary, F.col("_n")).when(occurrence, 1).otherwise(0)).cast("bigint").alias("cf"),
+        F.sum(F.when(summary | ~occurrence, 1).otherwise(0)).cast("bigint").alias("df"))
 
 
 def vocabulary_fit(counts: DataFrame, vocab_size: int = VOCAB_SIZE) -> DataFrame:
@@ -134,8 +132,8 @@ FIELD_STATS_SCHEMA = "field string, n_docs bigint, avg_length double"
 def fit_text_model(tokens: DataFrame, vocab_size: int = VOCAB_SIZE) -> TextModel:
     """Fit the text model on (document, field, tokens) rows of the whole crawl."""
     counts = materialize(term_counts(tokens))
-    field_stats = materialize(field_stats_from_counts(counts))
-    term_stats = materialize(idf_fit(vocabulary_fit(counts, vocab_size), field_stats))
+    field_stats = materialize(field_stats_from_counts(counts), durable=False)
+    term_stats = materialize(idf_fit(vocabulary_fit(counts, vocab_size), field_stats), durable=False)
     return TextModel(term_stats, field_stats)
 
 

@@ -125,7 +125,7 @@ class FeatureWorkload:
     # --- queries and pairs -----------------------------------------------------
     @cached_property
     def query_vectors(self) -> DataFrame:
-        return materialize(S.query_vectors(self.tables.topics, self.model))
+        return materialize(S.query_vectors(self.tables.topics, self.model), durable=False)
 
     @cached_property
     def pairs(self) -> DataFrame:
