@@ -126,8 +126,9 @@ def image_filter(entries: DataFrame, assets: DataFrame, image_dir: str = "shots"
     path = (F.format_string(f"{query_image_dir}/%d-%s.png", "query_id", "doc_id") if query_specific
             else F.format_string(f"{image_dir}/%s.png", "doc_id"))
     with_path = entries.withColumn("image_path", path)
-    return with_path.join(_path_set(assets).withColumnRenamed("path", "image_path"),
+    kept = with_path.join(_path_set(assets).withColumnRenamed("path", "image_path"),
                           "image_path", "left_semi")
+    return kept.select(*entries.columns, "image_path")
 
 
 def saliency_join(entries: DataFrame, *sources: DataFrame, saliency_dir: str = "saliency") -> DataFrame:
