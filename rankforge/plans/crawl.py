@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 from rankforge.operators import crawl as C
 from rankforge.operators import textmodel as T
 from rankforge.operators import vectors as V
-from rankforge.operators.extract import html_extract as extract_records
 from rankforge.operators.scoring import PAGERANK_FACTOR
 from rankforge.plans.workload import CrawlTables, FeatureWorkload
-from rankforge.sources import lists as L
 
 
 # --- inventory and filters ----------------------------------------------------
@@ -124,29 +122,12 @@ def mean_field_length(spark: SparkSession, tables_dir: str) -> DataFrame:
     return FeatureWorkload(spark, tables_dir).model.field_stats
 
 
-def fit_text_model_job(spark: SparkSession, crawl_path: str, id_list_path: str,
-                       model_path: str, vocab_size: int = T.VOCAB_SIZE) -> T.TextModel:
-    """Fit the text model on a crawl table and save it under ``model_path``."""
-    records = spark.read.schema(_schema("crawl_records")).parquet(crawl_path)
-    ids = L.doc_id_scan(spark.read.schema(_schema("id_list")).parquet(id_list_path))
-    docs = extract_records(C.qualifying_records(records, ids))
-    from rankforge.operators.extract import drop_failed_records
-    model = T.fit_text_model(T.field_tokens(drop_failed_records(docs)), vocab_size)
-    model.save(model_path)
-    return T.TextModel.load(spark, model_path)
-
-
 def text_model_save_load(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
     """Fit, save under ``model_path`` (replacing what is there) and reload."""
     FeatureWorkload(spark, tables_dir).model.save(model_path)
     return T.TextModel.load(spark, model_path).table()
 
 
-def _schema(name: str):
-    from rankforge.sources.tables import SCHEMAS
-    return SCHEMAS[name]
-
-
 # --- document features --------------------------------------------------------
 
 def document_features(spark: SparkSession, tables_dir: str) -> DataFrame:

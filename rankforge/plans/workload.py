@@ -23,15 +23,21 @@ from rankforge.sources.tables import read_table
 
 
 class CrawlTables:
-    """Typed access to the input tables of a tables folder."""
+    """Typed access to the input tables: DataFrames given by name, else the
+    Parquet tables of a tables folder."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str):
+    def __init__(self, spark: SparkSession, tables_dir: str | None = None, **frames: DataFrame):
         self.spark = spark
         self.tables_dir = tables_dir
+        self.frames = frames
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name.startswith("_"):
+        if name.startswith("_") or name in ("frames", "spark", "tables_dir"):
             raise AttributeError(name)
+        if name in self.frames:
+            return self.frames[name]
+        if self.tables_dir is None:
+            raise ValueError(f"no input given for table {name!r}")
         return read_table(self.spark, self.tables_dir, name)
 
     @property
@@ -46,10 +52,11 @@ class CrawlTables:
 class FeatureWorkload:
     """Intermediate tables of the feature pipeline, each computed once."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, vocab_size: int = T.VOCAB_SIZE,
-                 model: T.TextModel | None = None):
+    def __init__(self, spark: SparkSession, tables_dir: str | None = None,
+                 vocab_size: int = T.VOCAB_SIZE, model: T.TextModel | None = None,
+                 tables: CrawlTables | None = None):
         self.spark = spark
-        self.tables = CrawlTables(spark, tables_dir)
+        self.tables = tables or CrawlTables(spark, tables_dir)
         self.vocab_size = vocab_size
         self._model = model
 
