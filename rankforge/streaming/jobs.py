@@ -95,8 +95,10 @@ def run_text_model(spark: SparkSession, source_path: str, doc_ids: DataFrame, ta
 def host_day_updates(records: DataFrame) -> DataFrame:
     """Running fetch counts per (host, UTC day, document); late records count
     in their own day."""
+    session_tz = records.sparkSession.conf.get("spark.sql.session.timeZone")
+    utc_day = F.to_date(F.to_utc_timestamp("warc_date", session_tz))
     docs = C.response_documents(records).select(
-        host(F.col("target_uri")).alias("host"), F.to_date("warc_date").alias("day"), "trec_id")
+        host(F.col("target_uri")).alias("host"), utc_day.alias("day"), "trec_id")
     return docs.groupBy("host", "day", "trec_id").agg(F.count(F.lit(1)).alias("n_records"))
 
 
