@@ -81,3 +81,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     n = kept.count()
     return F.broadcast(kept) if n <= max_rows else kept
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster before an expensive per-row stage when the
+    input arrives in fewer partitions than there are task slots (for example a
+    few large files with one row group each).  A large input already split
+    into many partitions passes through without a shuffle."""
+    if df.isStreaming:
+        return df
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(slots) if df.rdd.getNumPartitions() < slots else df

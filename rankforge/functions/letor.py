@@ -24,8 +24,10 @@ def parse_line(line: Column) -> dict[str, Column]:
     scores = F.substring(s, F.lit(1), F.greatest(cut - 1, F.lit(0)))
     comment = F.substring(s, cut + 2, F.length(s))
     items = F.split(scores, " ", -1)
-    features = F.transform(F.slice(items, 3, F.greatest(F.size(items) - 2, F.lit(0))),
-                           lambda x: _after_colon(x).try_cast("double"))
+    # Values after the first ':' of every item past the grade and query.
+    tail = F.regexp_replace(scores, r"^[^ ]* [^ ]*", "")
+    texts = F.regexp_extract_all(tail, F.lit(r" [^ :]*:([^ :]*)"), 1)
+    features = texts.try_cast("array<double>")
     first_key = F.get(F.split(F.replace(comment, F.lit(" = "), F.lit("=")), " ", -1), 0)
     parts = {
         "relevance": F.get(items, 0).try_cast("int"),
@@ -39,7 +41,10 @@ def parse_line(line: Column) -> dict[str, Column]:
              .when(~F.coalesce(F.get(items, 1), F.lit("")).startswith("qid:")
                    | parts["query_id"].isNull(), F.lit("no qid:<n> item"))
              .when(parts["doc_id"].isNull(), F.lit("no document id in comment"))
-             .when(F.exists(features, lambda v: v.isNull()), F.lit("feature value is not a number")))
+             .when(F.size(texts) != F.greatest(F.size(items) - 2, F.lit(0)),
+                   F.lit("feature item without ':'"))
+             .when(F.size(F.array_compact(features)) != F.size(features),
+                   F.lit("feature value is not a number")))
     parts["error"] = error
     return parts
 
@@ -54,8 +59,18 @@ def format_value(x: Column) -> Column:
     return F.format_string("%.10f", F.bround(x, 10))
 
 
-def format_line(relevance: Column, query_id: Column, features: Column, doc_id: Column) -> Column:
-    """``<grade> qid:<q> 0:<v> 1:<v> ... #docid = <doc>`` with 0-based indexes."""
-    items = F.transform(features, lambda v, i: F.concat(i.cast("string"), F.lit(":"), format_value(v)))
+def format_line(relevance: Column, query_id: Column, features: Column, doc_id: Column,
+                width: int | None = None) -> Column:
+    """``<grade> qid:<q> 0:<v> 1:<v> ... #docid = <doc>`` with 0-based indexes.
+
+    With a known ``width`` every item is its own built-in expression; otherwise
+    the items are formatted element by element over the array.
+    """
+    if width is not None:
+        joined = F.concat_ws(" ", *[F.concat(F.lit(f"{i}:"), format_value(F.get(features, i)))
+                                    for i in range(width)])
+    else:
+        items = F.transform(features, lambda v, i: F.concat(i.cast("string"), F.lit(":"), format_value(v)))
+        joined = F.array_join(items, " ")
     return F.concat(relevance.cast("string"), F.lit(" qid:"), query_id.cast("string"), F.lit(" "),
-                    F.array_join(items, " "), F.lit(" #docid = "), doc_id)
+                    joined, F.lit(" #docid = "), doc_id)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankforge.config import spread
 from rankforge.functions import html as H
 
 
@@ -19,6 +20,7 @@ def html_extract(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     text = H.payload_text(F.col("payload"))
     visible = H.strip_hidden(text)
+    records = spread(records.select("record_id", "trec_id", "target_uri", "payload", *keep))
     stripped = records.select(
         "record_id",
         F.col("trec_id").alias("doc_id"),

@@ -50,10 +50,11 @@ def normalize_per_query(entries: DataFrame) -> DataFrame:
     return entries.join(norms, "query_id").select(*cols, scaled.alias("features"))
 
 
-def letor_lines(entries: DataFrame) -> DataFrame:
-    """LETOR text of each entry (0-based indexes, ten decimals)."""
+def letor_lines(entries: DataFrame, width: int | None = None) -> DataFrame:
+    """LETOR text of each entry (0-based indexes, ten decimals); ``width`` is
+    the feature count when every entry has the same known count."""
     return entries.withColumn("line", format_line(F.col("relevance"), F.col("query_id"),
-                                                  F.col("features"), F.col("doc_id")))
+                                                  F.col("features"), F.col("doc_id"), width))
 
 
 # --- folds ----------------------------------------------------------------------

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankforge.operators import letor as E
+from rankforge.operators.scoring import FEATURES
 from rankforge.operators import textmodel as T
 from rankforge.operators import vectors as V
 from rankforge.plans.ranking import feature_vectors
@@ -92,13 +93,13 @@ def crawl_to_folds_job(spark: SparkSession, crawl: str, id_list: str, pagerank:
     rows = feature_vectors(w.ranking_features(log=True))
     write_table(rows, f"{out_dir}/scored")
     rows = spark.read.parquet(f"{out_dir}/scored")
-    write_letor(E.letor_lines(rows), f"{out_dir}/full_set", order=["doc_id", "relevance"])
+    write_letor(E.letor_lines(rows, width=len(FEATURES)), f"{out_dir}/full_set", order=["doc_id", "relevance"])
     normalized = E.normalize_per_query(rows)
-    write_letor(E.letor_lines(normalized), f"{out_dir}/normalized_set", order=["doc_id", "relevance"])
+    write_letor(E.letor_lines(normalized, width=len(FEATURES)), f"{out_dir}/normalized_set", order=["doc_id", "relevance"])
     chunks = E.assign_chunks(rows, k, seed)
-    lines = E.letor_lines(normalized).join(chunks, "query_id")
+    lines = E.letor_lines(normalized, width=len(FEATURES)).join(chunks, "query_id")
     write_chunks(lines, f"{out_dir}/chunks", order=["doc_id", "relevance"])
-    folds = E.letor_lines(normalized).join(E.rotate_folds(chunks, k).select("fold", "query_id", "split"),
+    folds = E.letor_lines(normalized, width=len(FEATURES)).join(E.rotate_folds(chunks, k).select("fold", "query_id", "split"),
                                            "query_id")
     write_folds(folds, f"{out_dir}/folds", order=["doc_id", "relevance"])
     return spark.read.text(f"{out_dir}/folds")

@@ -97,7 +97,7 @@ def feature_vectors(features: DataFrame) -> DataFrame:
 def letor_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored pairs as LETOR lines."""
     rows = feature_vectors(FeatureWorkload(spark, tables_dir).ranking_features(log=True))
-    return E.letor_lines(rows).select("query_id", "doc_id", "relevance", "line")
+    return E.letor_lines(rows, width=len(S.FEATURES)).select("query_id", "doc_id", "relevance", "line")
 
 
 def judged_pair_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankforge.config import spread
 from rankforge.functions.letor import parse_line, query_of_line
 
 ENTRY_COLUMNS = ["source", "line_no", "query_id", "doc_id", "relevance", "features"]
@@ -38,6 +39,7 @@ def letor_scan(lines: DataFrame, strict: bool = True) -> DataFrame:
     With ``strict`` a malformed line stops the job with its reason; otherwise
     the result keeps an ``error`` column (null for good lines).
     """
+    lines = spread(lines)
     p = parse_line(F.col("line"))
     err = p["error"]
     if strict:
