@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from rankforge.config import materialize
 from rankforge.functions.text import tokenize
+from rankforge.operators.ranking import positions
 
 FIELDS = ("content", "title")
 VOCAB_SIZE = 262_144
@@ -57,24 +58,25 @@ def vocabulary_fit(counts: DataFrame, vocab_size: int = VOCAB_SIZE) -> DataFrame
     """The ``vocab_size`` most frequent terms per field with their 0-based rank.
 
     Terms are ordered by ``cf`` descending, ties by term in code-point order.
-    The rank is computed without sorting the whole term table: a histogram of
-    ``cf`` values (one row per distinct frequency) gives each frequency's first
-    rank, only frequencies that start inside the vocabulary are kept, and the
-    terms are then numbered within their frequency.
+    A histogram of ``cf`` values (one row per distinct frequency) gives, per
+    field, the lowest frequency whose terms can still enter the vocabulary;
+    only terms at or above it are ranked, by a range-partitioned numbering, so
+    no task sorts the whole term table and a large group of equally frequent
+    terms at the cut-off is spread over many tasks.
     """
     terms = counts.filter(F.col("term").isNotNull())
     hist = terms.groupBy("field", "cf").agg(F.count(F.lit(1)).alias("n_terms"))
     before = Window.partitionBy("field").orderBy(F.desc("cf")).rowsBetween(
         Window.unboundedPreceding, -1)
-    starts = (hist.withColumn("start", F.coalesce(F.sum("n_terms").over(before), F.lit(0)))
+    cutoff = (hist.withColumn("start", F.coalesce(F.sum("n_terms").over(before), F.lit(0)))
               .filter(F.col("start") < vocab_size)
-              .select("field", "cf", "start"))
-    # At most vocab_size frequencies per field start inside the vocabulary.
-    ranked = terms.join(F.broadcast(starts), ["field", "cf"])
-    within = Window.partitionBy("field", "cf").orderBy("term")
-    return (ranked.withColumn("term_id", (F.col("start") + F.row_number().over(within) - 1).cast("int"))
-            .filter(F.col("term_id") < vocab_size)
-            .select("field", "term", "term_id", "cf", "df"))
+              .groupBy("field").agg(F.min("cf").alias("min_cf")))
+    # One row per field.
+    candidates = (terms.join(F.broadcast(cutoff), "field")
+                  .filter(F.col("cf") >= F.col("min_cf")).drop("min_cf"))
+    ranked = positions(candidates, [F.desc("cf"), F.asc("term")], groups=["field"], name="_pos")
+    return (ranked.filter(F.col("_pos") <= vocab_size)
+            .select("field", "term", (F.col("_pos") - 1).cast("int").alias("term_id"), "cf", "df"))
 
 
 def field_stats_from_counts(counts: DataFrame) -> DataFrame:

@@ -179,3 +179,16 @@ def test_asset_views(spark):
     cov = {r.query_id: (r.n_entries, r.n_image, r.n_query_image, r.n_cached_image, r.n_saliency)
            for r in E.asset_coverage(entries, files, manifest).collect()}
     assert cov == {1: (2, 1, 0, 1, 2), 2: (1, 1, 1, 0, 1)}
+
+
+def test_positions_split_a_large_group(spark):
+    from pyspark.sql import Window
+    from rankforge.operators.ranking import positions
+    # Made-up rows: one group holds most rows, with ties broken by id.
+    df = spark.range(0, 20000).select(
+        F.when(F.col("id") % 10 == 0, F.col("id") % 7).otherwise(F.lit(99)).alias("g"),
+        (F.col("id") % 13).alias("v"), F.col("id"))
+    got = positions(df.repartition(9), [F.desc("v"), F.asc("id")], groups=["g"], name="p")
+    w = Window.partitionBy("g").orderBy(F.desc("v"), F.asc("id"))
+    exp = df.withColumn("p", F.row_number().over(w))
+    assert sorted(got.collect()) == sorted(exp.collect())
