@@ -142,6 +142,34 @@ def saliency_join(entries: DataFrame, *sources: DataFrame, saliency_dir: str = "
             .drop("_s", "_hit"))
 
 
+def all_entries(entries: DataFrame, image_assets: DataFrame | None = None,
+                saliency_sources: tuple[DataFrame, ...] = (), image_dir: str = "shots",
+                query_image_dir: str = "shots_query", saliency_dir: str = "saliency",
+                query_specific: bool = False, only_with_image: bool = False) -> DataFrame:
+    """Training view of a feature index: query, grade, document, features,
+    screenshot path and saliency path.
+
+    The screenshot is document-level or query-specific.  With
+    ``only_with_image``, entries whose screenshot is not in ``image_assets``
+    (a file listing or a cache manifest) are dropped.  The saliency path is
+    set when the map is in any of ``saliency_sources`` and null otherwise; it
+    never drops an entry.
+    """
+    if only_with_image:
+        if image_assets is None:
+            raise ValueError("only_with_image needs a file listing or cache manifest")
+        view = image_filter(entries, image_assets, image_dir, query_image_dir, query_specific)
+    else:
+        path = (F.format_string(f"{query_image_dir}/%d-%s.png", "query_id", "doc_id") if query_specific
+                else F.format_string(f"{image_dir}/%s.png", "doc_id"))
+        view = entries.withColumn("image_path", path)
+    if saliency_sources:
+        view = saliency_join(view, *saliency_sources, saliency_dir=saliency_dir)
+    else:
+        view = view.withColumn("saliency_path", F.lit(None).cast("string"))
+    return view.select(*ENTRY_KEY, "features", "image_path", "saliency_path")
+
+
 def asset_coverage(entries: DataFrame, files: DataFrame, manifest: DataFrame,
                    image_dir: str = "shots", query_image_dir: str = "shots_query",
                    saliency_dir: str = "saliency") -> DataFrame:

@@ -118,6 +118,22 @@ def fill_scores(pairs: DataFrame, scores: DataFrame, fields: tuple[str, ...] = F
                          *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in cols])
 
 
+def log_features(df: DataFrame, cols: list[str], eps: float = LOG_EPSILON) -> DataFrame:
+    """Replace each named column ``x`` by ``ln(x + eps)``, once."""
+    return df.withColumns({c: F.log(F.col(c) + F.lit(eps)) for c in cols})
+
+
+def pagerank_scale(df: DataFrame, factor: float = PAGERANK_FACTOR) -> DataFrame:
+    """Add ``scaled``: the 32-bit PageRank widened to double, times ``factor``."""
+    return df.withColumn("scaled", F.col("pagerank").cast("double") * F.lit(factor))
+
+
+def pagerank_join(docs: DataFrame, pagerank: DataFrame) -> DataFrame:
+    """Attach PageRank lines to documents; documents without one are dropped
+    and a document with several lines gets several rows."""
+    return docs.join(pagerank.select("doc_id", "pagerank"), "doc_id")
+
+
 def ranking_features(judgments: DataFrame, topics: DataFrame, doc_features: DataFrame,
                      scores: DataFrame, idf: DataFrame, log: bool = True,
                      fields: tuple[str, ...] = FIELDS) -> DataFrame:
@@ -145,8 +161,5 @@ def ranking_features(judgments: DataFrame, topics: DataFrame, doc_features: Data
         raw[f"{f}_idf"] = fidf
         raw[f"{f}_tfidf"] = tf * fidf
         raw[f"{f}_bm25"] = F.coalesce(F.col(f"{f}_bm25"), F.lit(0.0))
-    out = []
-    for name in FEATURES:
-        value = raw[name]
-        out.append((F.log(value + F.lit(LOG_EPSILON)) if log else value).alias(name))
-    return rows.select("query_id", "doc_id", "relevance", *out)
+    scored = rows.select("query_id", "doc_id", "relevance", *[raw[n].alias(n) for n in FEATURES])
+    return log_features(scored, list(FEATURES)) if log else scored

@@ -83,9 +83,7 @@ def saliency_join(spark: SparkSession, tables_dir: str) -> DataFrame:
 def feature_store_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training view: entries with screenshot path and, when known, saliency path."""
     t = CrawlTables(spark, tables_dir)
-    entries = E.image_paths(_index(spark, tables_dir)).drop("query_image_path")
-    return (E.saliency_join(entries, t.asset_manifest, t.asset_files)
-            .select("query_id", "relevance", "doc_id", "features", "image_path", "saliency_path"))
+    return E.all_entries(_index(spark, tables_dir), saliency_sources=(t.asset_manifest, t.asset_files))
 
 
 def asset_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:

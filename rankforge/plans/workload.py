@@ -120,7 +120,7 @@ class FeatureWorkload:
     @cached_property
     def doc_features(self) -> DataFrame:
         """Listed documents joined with their PageRank lines."""
-        return materialize(self.listed_features.join(self.listed_pagerank, "doc_id")
+        return materialize(S.pagerank_join(self.listed_features, self.listed_pagerank)
                            .select("doc_id", "url", "title", "content_length", "title_length",
                                    "pagerank"))
 

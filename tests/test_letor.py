@@ -192,3 +192,15 @@ def test_positions_split_a_large_group(spark):
     w = Window.partitionBy("g").orderBy(F.desc("v"), F.asc("id"))
     exp = df.withColumn("p", F.row_number().over(w))
     assert sorted(got.collect()) == sorted(exp.collect())
+
+
+def test_all_entries_options(spark):
+    entries = spark.createDataFrame([(1, 0, "d1", [0.5]), (2, 1, "d2", [0.0])],
+                                    "query_id bigint, relevance int, doc_id string, features array<double>")
+    files = spark.createDataFrame([("shots_query/1-d1.png",), ("saliency/d2.png",)], "path string")
+    plain = {r.doc_id: (r.image_path, r.saliency_path) for r in E.all_entries(entries).collect()}
+    assert plain == {"d1": ("shots/d1.png", None), "d2": ("shots/d2.png", None)}
+    kept = E.all_entries(entries, files, (files,), query_specific=True, only_with_image=True).collect()
+    assert [(r.doc_id, r.image_path, r.saliency_path) for r in kept] == [("d1", "shots_query/1-d1.png", None)]
+    with pytest.raises(ValueError):
+        E.all_entries(entries, only_with_image=True)
