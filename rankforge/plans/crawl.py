@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from rankforge.operators import crawl as C
 from rankforge.operators import textmodel as T
 from rankforge.operators import vectors as V
-from rankforge.operators.scoring import pagerank_join, pagerank_scale
+from rankforge.operators import scoring as S
 from rankforge.plans.workload import CrawlTables, FeatureWorkload
 
 
@@ -140,13 +140,13 @@ def pagerank_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = CrawlTables(spark, tables_dir)
     ids = C.qualifying_records(t.crawl_records, t.doc_ids).select(
         F.col("trec_id").alias("doc_id")).distinct()
-    return pagerank_scale(pagerank_join(ids, t.pagerank)).select("doc_id", "pagerank", "scaled")
+    return S.pagerank_scale(S.pagerank_join(ids, t.pagerank)).select("doc_id", "pagerank", "scaled")
 
 
 def pagerank_scale(spark: SparkSession, tables_dir: str) -> DataFrame:
     """PageRank of each featured document, widened to double and scaled."""
     feats = FeatureWorkload(spark, tables_dir).doc_features
-    return pagerank_scale(feats).select("doc_id", "pagerank", "scaled")
+    return S.pagerank_scale(feats).select("doc_id", "pagerank", "scaled")
 
 
 def term_frequencies(spark: SparkSession, tables_dir: str) -> DataFrame:
