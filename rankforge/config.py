@@ -75,12 +75,15 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
     ``df`` is persisted and counted, so the join that follows reuses the
     computed rows instead of running the upstream plan again.  Tables above
-    ``max_rows`` are left unmarked, and the join that uses them shuffles both
-    sides instead (adaptive execution then splits skewed partitions).
+    ``max_rows`` are released and left unmarked, and the join that uses them
+    shuffles both sides instead (adaptive execution then splits skewed
+    partitions).
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    n = kept.count()
-    return F.broadcast(kept) if n <= max_rows else kept
+    if kept.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(kept)
+    kept.unpersist()
+    return df
 
 
 def spread(df: DataFrame) -> DataFrame:

@@ -2,7 +2,9 @@
 
 ``FeatureWorkload`` builds each intermediate table lazily and at most once, so
 a job that needs several of them (for example the full crawl-to-folds job)
-extracts the crawl once, fits once and scores once.
+extracts the crawl once, fits once and scores once.  The outputs of the
+expensive stages (extracted text, term counts) are checkpointed; the tables
+derived from them are persisted and, if lost, rebuilt from those checkpoints.
 """
 
 from __future__ import annotations
@@ -98,7 +100,7 @@ class FeatureWorkload:
         current = C.current_records(listed, key="trec_id",
                                     columns=["record_id", "warc_date", "url", "title", "content"])
         return materialize(current.withColumnRenamed("trec_id", "doc_id")
-                           .select("doc_id", "record_id", "url", "title", "content"))
+                           .select("doc_id", "record_id", "url", "title", "content"), durable=False)
 
     @cached_property
     def listed_tokens(self) -> DataFrame:
@@ -122,7 +124,7 @@ class FeatureWorkload:
         """Listed documents joined with their PageRank lines."""
         return materialize(S.pagerank_join(self.listed_features, self.listed_pagerank)
                            .select("doc_id", "url", "title", "content_length", "title_length",
-                                   "pagerank"))
+                                   "pagerank"), durable=False)
 
     @cached_property
     def postings(self) -> DataFrame:
@@ -152,7 +154,8 @@ class FeatureWorkload:
     @cached_property
     def pair_scores(self) -> DataFrame:
         return materialize(S.fill_scores(self.pairs, S.pair_scores(self.matched,
-                                                                    self.model.field_stats)))
+                                                                    self.model.field_stats)),
+                           durable=False)
 
     @cached_property
     def idf_scores(self) -> DataFrame:
