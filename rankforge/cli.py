@@ -2,8 +2,8 @@
 
 Jobs: ``fit`` (text model), ``features`` (document features under a saved
 model), ``normalize`` (per-query normalization of LETOR files), ``folds``
-(chunks and cross-validation folds of LETOR files) and ``all`` (crawl to
-folds).  Run a job with ``--help`` for its options.
+(chunks and cross-validation folds of LETOR files), ``audit`` (quarantined
+records and input reports) and ``all`` (crawl to folds).  Run a job with ``--help`` for its options.
 """
 
 from __future__ import annotations
@@ -38,6 +38,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True)
     p.add_argument("--k", type=int, default=5)
     p.add_argument("--seed", type=int, default=42)
+    p = sub.add_parser("audit")
+    p.add_argument("--out", required=True)
+    for name in ("--crawl", "--id-list", "--judgments", "--letor"):
+        p.add_argument(name)
+    p.add_argument("--crawl-format", choices=["parquet", "warc"], default="parquet")
     p = sub.add_parser("all")
     crawl_args(p)
     for name in ("--pagerank", "--topics", "--judgments", "--out"):
@@ -53,6 +58,9 @@ def main(argv: list[str] | None = None) -> None:
                                    args.crawl_format)
     elif args.job == "normalize":
         letor.normalize_letor_job(spark, args.letor, args.out)
+    elif args.job == "audit":
+        jobs.audit_job(spark, args.out, args.crawl, args.id_list, args.judgments, args.letor,
+                       args.crawl_format)
     elif args.job == "folds":
         letor.create_folds_job(spark, args.letor, args.out, args.k, args.seed)
     else:

@@ -103,3 +103,25 @@ def crawl_to_folds_job(spark: SparkSession, crawl: str, id_list: str, pagerank:
                                            "query_id")
     write_folds(folds, f"{out_dir}/folds", order=["doc_id", "relevance"])
     return spark.read.text(f"{out_dir}/folds")
+
+
+def audit_job(spark: SparkSession, out_dir: str, crawl: str | None = None, id_list: str | None = None,
+              judgments: str | None = None, letor: str | None = None,
+              crawl_format: str = "parquet") -> None:
+    """Write input audits under ``out_dir``: crawl records the model fit leaves
+    out (with the reason), pairs judged more than once, and per LETOR file a
+    report plus the lines that fail to parse.  Nothing stops on bad input."""
+    from rankforge.operators import crawl as C
+    from rankforge.operators.validation import letor_file_report, letor_quarantine, repeated_judgments
+    from rankforge.sources.letor import letor_scan, read_letor_files
+    if crawl and id_list:
+        records = read_crawl(spark, crawl, crawl_format)
+        ids = L.doc_id_scan(read_list(spark, id_list, "id_list"))
+        write_table(C.quarantined_records(records, ids), f"{out_dir}/crawl_quarantine")
+        write_table(C.crawl_file_stats(records), f"{out_dir}/crawl_files")
+    if judgments:
+        write_table(repeated_judgments(read_list(spark, judgments, "judgments")), f"{out_dir}/repeated_judgments")
+    if letor:
+        parsed = letor_scan(read_letor_files(spark, letor), strict=False)
+        write_table(letor_file_report(parsed), f"{out_dir}/letor_files")
+        write_table(letor_quarantine(parsed), f"{out_dir}/letor_quarantine")

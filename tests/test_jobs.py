@@ -55,3 +55,21 @@ def test_folds_job_keeps_queries_together(spark, odd, scratch):
                     assert q not in seen
                     seen.add(q)
                 last = q
+
+
+def test_audit_job_writes_reports(spark, odd, scratch):
+    from rankforge.sinks.text import write_letor
+    from rankforge.sources.tables import read_table
+    t = lambda name: os.path.join(odd, f"{name}.parquet")
+    lines = read_table(spark, odd, "letor_lines")
+    # A made-up malformed line joins the file to show it is quarantined.
+    bad = spark.createDataFrame([("x", 1, "1 qid:5 0:1.0 no comment")], lines.schema)
+    write_letor(lines.unionByName(bad).withColumn("query_id", F.lit(0)), f"{scratch}/letor")
+    jobs.audit_job(spark, f"{scratch}/audit", t("crawl_records"), t("id_list"), t("judgments"),
+                   f"{scratch}/letor")
+    quarantine = spark.read.parquet(f"{scratch}/audit/letor_quarantine").collect()
+    assert [r.error for r in quarantine] == ["no ' #' comment"]
+    report = spark.read.parquet(f"{scratch}/audit/letor_files").first()
+    assert report.n_lines == lines.count() + 1
+    assert spark.read.parquet(f"{scratch}/audit/crawl_quarantine").count() > 0
+    assert spark.read.parquet(f"{scratch}/audit/repeated_judgments").count() > 0
