@@ -25,24 +25,37 @@ entries and no built-in function decodes them.
 from __future__ import annotations
 
 import html
+import re
 
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+# A tag's name ends at white space, "/" or ">", so <script-x> is no script.
 COMMENT = r"(?s)<!--.*?-->"
-SCRIPT_OR_STYLE = r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>"
-INLINE_TAG = r"(?i)</?(?:a|b|i|em|strong|span|font)\b[^>]*>"
+SCRIPT_OR_STYLE = (r"(?is)<script(?=[\s/>])[^>]*>.*?</script(?=[\s/>])[^>]*>"
+                   r"|<style(?=[\s/>])[^>]*>.*?</style(?=[\s/>])[^>]*>")
+INLINE_TAG = r"(?i)</?(?:a|b|i|em|strong|span|font)(?=[\s/>])[^>]*>"
 OTHER_TAG = r"<[A-Za-z/!][^>]*>"
-FIRST_TITLE = r"(?is)<title\b[^>]*>(.*?)</title\s*>"
+FIRST_TITLE = r"(?is)<title(?=[\s/>])[^>]*>(.*?)</title(?=[\s/>])[^>]*>"
 COLLAPSIBLE_SPACE = r"[ \t\r\n\f]+"
+# Numeric references beyond any character; the decoder cannot read very long ones.
+OUT_OF_RANGE = re.compile(r"&#(?:[xX]0*[1-9a-fA-F][0-9a-fA-F]{6,}|0*[1-9][0-9]{7,});?", re.ASCII)
+LEADING_ZEROS = re.compile(r"(&#[xX]?)0{20,}(?=[0-9a-fA-F])", re.ASCII)
+
+
+def decode_references(text: str) -> str:
+    """``text`` with character references decoded, out-of-range numbers as U+FFFD."""
+    if "&" not in text:
+        return text
+    return html.unescape(LEADING_ZEROS.sub(r"\1", OUT_OF_RANGE.sub("\ufffd", text)))
 
 
 @F.pandas_udf(StringType())
 def decode_character_references(text: pd.Series) -> pd.Series:
     """Decode HTML character references; text without ``&`` passes unchanged."""
-    return text.map(lambda s: html.unescape(s) if isinstance(s, str) and "&" in s else s)
+    return text.map(lambda s: decode_references(s) if isinstance(s, str) else s)
 
 
 def payload_text(payload: Column) -> Column:
