@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from rankforge.llm.shared import lower_ascii, saved, shared_folder
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lies on disk.  Without preallocation each of the many small stores
+# takes only the space its keys need.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256_of(text: Column) -> Column:
@@ -28,9 +34,9 @@ def digest_state(arrivals: DataFrame) -> DataFrame:
     arrivals.write.parquet(source)
     stream = spark.readStream.schema(arrivals.schema).parquet(source)
     groups = stream.groupBy("digest").agg(F.max(F.struct("doc_id", "locator")), F.count(F.lit(1)))
-    setting = "spark.sql.streaming.stateStore.providerClass"
-    previous = spark.conf.get(setting)
-    spark.conf.set(setting, ROCKSDB)
+    previous = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         (groups.writeStream.outputMode("update").format("noop").option("checkpointLocation", state)
          .trigger(availableNow=True).start().awaitTermination())
@@ -39,7 +45,8 @@ def digest_state(arrivals: DataFrame) -> DataFrame:
         return saved(table.select("key.digest", F.col(f"value.`{keeper}`").alias("keeper"),
                                   F.col(f"value.`{rows}`").alias("group_size")))
     finally:
-        spark.conf.set(setting, previous)
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def exact_duplicates(docs: DataFrame, digest=sha256_of) -> DataFrame:
