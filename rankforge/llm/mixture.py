@@ -78,4 +78,4 @@ def take_mixture(docs: DataFrame, **options) -> DataFrame:
     taken = (mix(docs, **options).filter("copies > 0").groupBy(F.col("doc_id").alias("_id"))
              .agg(F.max("copies").alias("copies")))
     docs = docs.drop("copies")
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"])).drop("_id")
+    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"])).drop(taken["_id"])
