@@ -32,7 +32,8 @@ def parse_line(line: Column) -> dict[str, Column]:
     parts = {
         "relevance": F.get(items, 0).try_cast("int"),
         "query_id": _after_colon(F.get(items, 1)).try_cast("bigint"),
-        "doc_id": F.get(F.split(first_key, "=", -1), 1),
+        "doc_id": F.when(F.contains(first_key, F.lit("=")),
+                         F.substring(first_key, F.instr(first_key, "=") + 1, F.length(first_key))),
         "features": features,
         "first_index": F.get(F.split(F.get(items, 2), ":", -1), 0).try_cast("int"),
     }

@@ -18,7 +18,7 @@ def _dcg(ranked: DataFrame, name: str) -> DataFrame:
 def ndcg_at(scored: DataFrame, k: int = 10) -> DataFrame:
     """NDCG at ``k`` per query of rows with ``prediction`` and ``relevance``;
     null when the ideal DCG is 0."""
-    by_model = top_k(scored, ["query_id"], [F.desc("prediction"), F.asc("doc_id")], k)
+    by_model = top_k(scored, ["query_id"], [F.desc("prediction"), F.asc("doc_id"), F.desc("relevance")], k)
     ideal = top_k(scored, ["query_id"], [F.desc("relevance"), F.asc("doc_id")], k)
     return (_dcg(by_model, "dcg").join(_dcg(ideal, "idcg"), "query_id")
             .select("query_id", F.when(F.col("idcg") > 0, F.col("dcg") / F.col("idcg")).alias("ndcg")))

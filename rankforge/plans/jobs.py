@@ -20,7 +20,7 @@ from rankforge.plans.workload import CrawlTables, FeatureWorkload
 from rankforge.sinks.text import write_chunks, write_folds, write_letor, write_table
 from rankforge.sources import lists as L
 from rankforge.sources.tables import SCHEMAS
-from rankforge.sources.warc import warc_scan
+from rankforge.sources.warc import damaged_records, warc_scan
 
 
 def read_crawl(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -108,12 +108,14 @@ def crawl_to_folds_job(spark: SparkSession, crawl: str, id_list: str, pagerank:
 def audit_job(spark: SparkSession, out_dir: str, crawl: str | None = None, id_list: str | None = None,
               judgments: str | None = None, letor: str | None = None,
               crawl_format: str = "parquet") -> None:
-    """Write input audits under ``out_dir``: crawl records the model fit leaves
-    out (with the reason), pairs judged more than once, and per LETOR file a
+    """Write input audits under ``out_dir``: damaged stretches of archives, crawl
+    records the model fit leaves out (with the reason), pairs judged more than once, and per LETOR file a
     report plus the lines that fail to parse.  Nothing stops on bad input."""
     from rankforge.operators import crawl as C
     from rankforge.operators.validation import letor_file_report, letor_quarantine, repeated_judgments
     from rankforge.sources.letor import letor_scan, read_letor_files
+    if crawl and crawl_format == "warc":
+        write_table(damaged_records(warc_scan(spark, crawl)), f"{out_dir}/crawl_damaged")
     if crawl and id_list:
         records = read_crawl(spark, crawl, crawl_format)
         ids = L.doc_id_scan(read_list(spark, id_list, "id_list"))

@@ -95,8 +95,10 @@ class FeatureWorkload:
     def listed_docs(self) -> DataFrame:
         """Current record of each listed document: doc_id, record_id, url, title,
         content."""
-        listed = C.listed_records(self.docs.withColumnRenamed("doc_id", "trec_id"),
-                                  self.tables.doc_ids)
+        # Without a model to fit, only the listed records' payloads are read and extracted.
+        docs = self.docs if "extracted" in self.__dict__ else drop_failed_records(html_extract(
+            C.listed_records(self.qualifying, self.tables.doc_ids), keep=("warc_date",)))
+        listed = C.listed_records(docs.withColumnRenamed("doc_id", "trec_id"), self.tables.doc_ids)
         current = C.current_records(listed, key="trec_id",
                                     columns=["record_id", "warc_date", "url", "title", "content"])
         return materialize(current.withColumnRenamed("trec_id", "doc_id")
