@@ -37,15 +37,18 @@ def chunk_table(docs: DataFrame) -> DataFrame:
     of id and text), start and end in bytes, and the chunk's digest."""
     def chunked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for doc_id, version, text in batch.itertuples(index=False):
-                data = (text or "").encode()
-                if data:
+            columns: list[tuple] = []
+            for row, text in enumerate(batch["text"]):
+                if text:
+                    data = text.encode()
                     ends = cuts(np.frombuffer(data, np.uint8))
                     starts = np.append(0, ends[:-1])
-                    digests = np.fromiter((xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts, ends, strict=True)),
-                                          np.uint64, len(ends))
-                    yield pd.DataFrame({"doc_id": doc_id, "version": version, "start": starts, "end": ends,
-                                        "digest": digests.view(np.int64)})
+                    digests = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+                    columns.append((np.full(len(ends), row), starts, ends, np.array(digests, np.uint64).view(np.int64)))
+            if columns:
+                row, start, end, digest = map(np.concatenate, zip(*columns, strict=True))
+                yield pd.DataFrame({"doc_id": batch["doc_id"].to_numpy()[row], "version": batch["version"].to_numpy()[row],
+                                    "start": start, "end": end, "digest": digest})
     return (docs.filter("doc_id is not null").select("doc_id", F.xxhash64("doc_id", "text").alias("version"), "text")
             .mapInPandas(chunked, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, version long, "
                                   "start int, end int, digest long"))
@@ -104,7 +107,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 64) -> DataFrame:
             return b"".join(data[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True)).decode()
         return pd.Series([left(*row) for row in zip(texts, spans, strict=True)], dtype=object)
 
-    spans = repeated_spans(docs, min_bytes).withColumnRenamed("doc_id", "_id").withColumnRenamed("version", "_version")
+    spans = saved(repeated_spans(docs, min_bytes)).withColumnRenamed("doc_id", "_id").withColumnRenamed("version", "_version")
     rows = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("_row"))
     joined = rows.join(spans, (F.col("doc_id") == F.col("_id")) & (F.col("_row") == F.col("_version")), "left")
     removed = F.aggregate("spans", F.lit(0), lambda total, s: total + s["end"] - s["start"])
