@@ -121,10 +121,10 @@ def template_texts(pages: DataFrame, min_pages: int = 3) -> DataFrame:
                     entry[1] ^= xxhash.xxh3_64_intdigest(f"{page}:{n}".encode()) - (1 << 63)
             yield pd.DataFrame([(*k, *v) for k, v in seen.items()], columns=["host", "element", "text", "pages", "vector"])
 
-    tokens = (pages.select(F.xxhash64("page_id", "url", "html"), "host", "html")
-              .mapInPandas(occurrences, "host string, element long, text long, pages long, vector long")
-              .groupBy("host", "element", "text").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"))
-              .filter(F.col("pages") >= min_pages))
+    tokens = saved(pages.select(F.xxhash64("page_id", "url", "html"), "host", "html")
+                   .mapInPandas(occurrences, "host string, element long, text long, pages long, vector long")
+                   .groupBy("host", "element", "text").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"))
+                   .filter(F.col("pages") >= min_pages))
     elements = tokens.filter("text = 0").drop("text")
     return (tokens.filter("text != 0").join(elements, ["host", "element", "pages", "vector"])
             .groupBy("host").agg(F.collect_set("text").alias("texts")))
