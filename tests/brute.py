@@ -20,11 +20,12 @@ def table(tables_dir, name):
 def extract(payload: bytes) -> tuple[str, str]:
     s = payload.decode("utf-8", "replace")
     s = re.sub(r"(?s)<!--.*?-->", "", s)
-    s = re.sub(r"(?is)<script\b[^>]*>.*?</script\s*>|<style\b[^>]*>.*?</style\s*>", "", s)
-    m = re.search(r"(?is)<title\b[^>]*>(.*?)</title\s*>", s)
+    s = re.sub(r"(?is)<script(?=[ \t\n\x0b\f\r/>])[^>]*>.*?</script(?=[ \t\n\x0b\f\r/>])[^>]*>"
+               r"|<style(?=[ \t\n\x0b\f\r/>])[^>]*>.*?</style(?=[ \t\n\x0b\f\r/>])[^>]*>", "", s)
+    m = re.search(r"(?is)<title(?=[ \t\n\x0b\f\r/>])[^>]*>(.*?)</title(?=[ \t\n\x0b\f\r/>])[^>]*>", s)
 
     def rest(x):
-        x = re.sub(r"(?i)</?(?:a|b|i|em|strong|span|font)\b[^>]*>", "", x)
+        x = re.sub(r"(?i)</?(?:a|b|i|em|strong|span|font)(?=[ \t\n\x0b\f\r/>])[^>]*>", "", x)
         x = re.sub(r"<[A-Za-z/!][^>]*>", " ", x)
         x = html.unescape(x)
         return re.sub(r"[ \t\r\n\f]+", " ", x).strip(" ")
