@@ -96,8 +96,8 @@ class FeatureWorkload:
         """Current record of each listed document: doc_id, record_id, url, title,
         content."""
         # Without a model to fit, only the listed records' payloads are read and extracted.
-        docs = self.docs if "extracted" in self.__dict__ else drop_failed_records(html_extract(
-            C.listed_records(self.qualifying, self.tables.doc_ids), keep=("warc_date",)))
+        docs = self.docs if "extracted" in self.__dict__ else drop_failed_records(materialize(html_extract(
+            C.listed_records(self.qualifying, self.tables.doc_ids), keep=("warc_date",))))
         listed = C.listed_records(docs.withColumnRenamed("doc_id", "trec_id"), self.tables.doc_ids)
         current = C.current_records(listed, key="trec_id",
                                     columns=["record_id", "warc_date", "url", "title", "content"])
@@ -131,7 +131,8 @@ class FeatureWorkload:
     @cached_property
     def postings(self) -> DataFrame:
         """Vocabulary term counts of every listed document."""
-        return V.postings(self.listed_tokens, self.model)
+        model = self.model  # first, so that the listed documents share the text it is fitted on
+        return V.postings(self.listed_tokens, model)
 
     # --- queries and pairs -----------------------------------------------------
     @cached_property
@@ -146,7 +147,8 @@ class FeatureWorkload:
     @cached_property
     def query_postings(self) -> DataFrame:
         """Postings of listed documents restricted to query terms."""
-        return V.postings(self.listed_tokens, self.model,
+        model = self.model  # first, as above
+        return V.postings(self.listed_tokens, model,
                           terms=self.query_vectors.select("field", "term"))
 
     @cached_property
