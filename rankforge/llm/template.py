@@ -83,7 +83,10 @@ def read_page(markup: str) -> tuple[list[str], list[Block]]:
                 open_tags.pop()
             _, path, main, side = open_tags[-1]
             path = f"{path}/{name}" + "".join(f".{w}" for w in sorted(words) if w)
-            side = side or side_words or name in SIDE or (name == "header" and not main)
+            if name in MAIN and not any(tag[0] == "article" for tag in open_tags):
+                side = False  # marks on or around the article say nothing of its text; an article inside it may be a comment
+            else:
+                side = side or side_words or name in SIDE or (name == "header" and not main)
             open_tags.append((name, path, main or name in MAIN, side))
             paths.append(path)
         _, path, main, side = open_tags[-1]
