@@ -1,16 +1,18 @@
 """Main text of web pages by template deduction.
 
 Pages of one host share a template.  A page is read as tokens: its elements,
-named by tag and class along their path, and the texts in them.  Tokens that
-occur equally often on every page of the host have the same occurrence vector
-and form an equivalence class.  A text in one class with the element around it
-never changes where that element appears: it belongs to the template.  What
-remains are the slots, and the main text is in those outside menus, adverts and
-the like.
+named by the tags along their path, and the texts in them.  Tokens that occur
+equally often on every page of the host have the same occurrence vector and
+form an equivalence class.  Classes nest as their elements do: the page's own
+class is outermost, and one of a repeated element lies in a slot of it.  A text
+in one class with an element around it comes with that element wherever it
+appears: it belongs to the template, inside the article too.  What remains are
+the slots, and the main text is in those outside menus, adverts and the like.
 """
 
 from __future__ import annotations
 
+import functools
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -34,6 +36,7 @@ INLINE = frozenset("a abbr acronym b bdi bdo big cite code data del dfn em font
                    "span strike strong sub sup time tt u var wbr".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 MAIN = frozenset(["article", "main"])
+MASK = (1 << 64) - 1
 # Elements and words in class, id or role that mark what surrounds an article.
 SIDE = frozenset("nav footer aside form dialog menu button".split())
 SIDE_WORDS = frozenset(
@@ -50,7 +53,7 @@ class Block:
     parts: list[str] = field(default_factory=list)
     linked: int = 0
 
-    @property
+    @functools.cached_property
     def text(self) -> str:
         return " ".join(decode_references("".join(self.parts)).split())
 
@@ -82,7 +85,7 @@ def read_page(markup: str) -> tuple[list[str], list[Block]]:
             while open_tags[-1][0] in ("p", *INLINE) and name not in INLINE:  # a new block ends an open paragraph
                 open_tags.pop()
             _, path, main, side = open_tags[-1]
-            path = f"{path}/{name}" + "".join(f".{w}" for w in sorted(words) if w)
+            path = f"{path}/{name}"
             if name in MAIN and not any(tag[0] == "article" for tag in open_tags):
                 side = False  # marks on or around the article say nothing of its text; an article inside it may be a comment
             else:
@@ -99,47 +102,72 @@ def _digest(path: str, text: str = "") -> int:
     return xxhash.xxh3_64_intdigest(f"{path}\0{text}".encode()) - (1 << 63)
 
 
+def page_tokens(markup: str) -> dict[tuple[str, int], list[int]]:
+    """How often each token occurs on a page, and a digest of all text inside it.
+
+    A token is an element, (path, 0), or a text in it, (path, digest).  The
+    path "" is the page itself.
+    """
+    paths, blocks = read_page(markup)
+    tokens: dict[tuple[str, int], list[int]] = {("", 0): [1, 0]} if blocks else {}
+    for path in paths:
+        tokens.setdefault((path, 0), [0, 0])[0] += 1
+    inside: dict[str, int] = {}
+    for block in blocks:
+        digest = _digest(block.path, block.text)
+        tokens.setdefault((block.path, digest), [0, 0])[0] += 1
+        inside[block.path] = inside.get(block.path, 0) + digest
+    for path, digest in inside.items():
+        end = len(path)
+        while end >= 0:
+            tokens[path[:end], 0][1] += digest
+            end = path.rfind("/", 0, end) if end else -1
+    return tokens
+
+
 def template_texts(pages: DataFrame, min_pages: int = 3) -> DataFrame:
     """Texts that belong to the template of their host: ``host`` and ``texts``,
     an array of digests.
 
     An occurrence vector is kept as the exclusive-or of one hash per page and
     count, so vectors of any length compare as one number and add up map-side.
-    A class counts once it spans ``min_pages`` pages.
+    A class counts once it spans ``min_pages`` pages and its element holds
+    other text on some of them; where all is equal, the pages are copies.
     """
     def occurrences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             seen: dict[tuple, list[int]] = {}
             for page, site, markup in batch.itertuples(index=False):
-                paths, blocks = read_page(markup)
-                counts: dict[tuple[int, int], int] = {}
-                loose = [b for b in blocks if not b.main and not b.side]
-                around = {b.path for b in loose}
-                for key in [*((_digest(p), 0) for p in paths if p in around),
-                            *((_digest(b.path), _digest(b.path, b.text)) for b in loose)]:
-                    counts[key] = counts.get(key, 0) + 1
-                for key, n in counts.items():
-                    entry = seen.setdefault((site, *key), [0, 0])
+                for key, (n, inside) in page_tokens(markup).items():
+                    inside = (inside & MASK) - (1 << 63)
+                    entry = seen.setdefault((site, *key), [0, 0, inside, inside])
                     entry[0] += 1
                     entry[1] ^= xxhash.xxh3_64_intdigest(f"{page}:{n}".encode()) - (1 << 63)
-            yield pd.DataFrame([(*k, *v) for k, v in seen.items()], columns=["host", "element", "text", "pages", "vector"])
+                    entry[2:] = min(entry[2], inside), max(entry[3], inside)
+            yield pd.DataFrame([(*k, *v) for k, v in seen.items()],
+                               columns=["host", "path", "text", "pages", "vector", "least", "most"])
 
     tokens = saved(pages.select(F.xxhash64("page_id", "url", "html"), "host", "html")
-                   .mapInPandas(occurrences, "host string, element long, text long, pages long, vector long")
-                   .groupBy("host", "element", "text").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"))
+                   .mapInPandas(occurrences, "host string, path string, text long, pages long, vector long, least long, most long")
+                   .groupBy("host", "path", "text").agg(F.sum("pages").alias("pages"), F.bit_xor("vector").alias("vector"),
+                                                        F.min("least").alias("least"), F.max("most").alias("most"))
                    .filter(F.col("pages") >= min_pages))
-    elements = tokens.filter("text = 0").drop("text")
-    return (tokens.filter("text != 0").join(elements, ["host", "element", "pages", "vector"])
+    elements = tokens.filter("text = 0 and least < most").select("host", "path", "pages", "vector")
+    steps = F.split("path", "/")
+    around = F.transform(F.sequence(F.lit(1), F.size(steps)), lambda n: F.array_join(F.slice(steps, 1, n), "/"))
+    return (tokens.filter("text != 0").select("host", "text", "pages", "vector", F.explode(around).alias("path"))
+            .join(elements, ["host", "path", "pages", "vector"], "left_semi")
             .groupBy("host").agg(F.collect_set("text").alias("texts")))
 
 
 def main_text(markup: str, template: set[int]) -> str:
     """The text of the slots that hold the page's article."""
     _, blocks = read_page(markup)
-    kept = [b for b in blocks if b.main and not b.side]
-    if not kept:  # no element is named as the article: what neither repeats, nor surrounds it, nor is mostly links
-        kept = [b for b in blocks if not b.side and 2 * b.linked <= sum(map(len, b.parts))
-                and _digest(b.path, b.text) not in template]
+    slots = [b for b in blocks if _digest(b.path, b.text) not in template] if template else blocks
+    # An article without any text of its own is a copy of those on other pages, and stays.
+    kept = [b for b in slots if b.main and not b.side] or [b for b in blocks if b.main and not b.side]
+    if not kept:  # no element is named as the article: what neither surrounds it nor is mostly links
+        kept = [b for b in slots if not b.side and 2 * b.linked <= sum(map(len, b.parts))]
     return " ".join(b.text for b in kept)
 
 
