@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankforge.llm.shared import saved
+from rankforge.llm.shared import ROW_KEY, keyed, saved
 
 # Letters, digits and every byte of a non-ASCII character stay; A-Z turn to
 # lower case; all else separates words.
@@ -192,5 +192,7 @@ def _report(ids, starts, terms, term_starts, positions, item_ids, windows, frequ
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
     """``docs`` without the rows that repeat any phrase of ``items``."""
-    dirty = contamination(docs, items, length, slop=0).filter("n_hit > 0").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(dirty, docs["doc_id"].eqNullSafe(dirty["_id"]), "left_anti")
+    rows = keyed(docs)
+    found = contamination(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), items, length, slop=0)
+    dirty = found.filter("n_hit > 0").select(F.col("doc_id").alias(ROW_KEY))
+    return rows.join(dirty, ROW_KEY, "left_anti").drop(ROW_KEY)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankforge.llm.shared import running_total, saved
+from rankforge.llm.shared import ROW_KEY, keyed, running_total, saved
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -30,7 +30,7 @@ def fair_targets(sources: DataFrame, share: float = 1.5, repeats: float = 2.0) -
 
 
 def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float = 1.5, repeats: float = 2.0,
-        seed: int = 17) -> DataFrame:
+        seed: int = 17, carry: tuple[str, ...] = ()) -> DataFrame:
     """How often a mixture at target weights takes each row of ``docs``
     (doc_id, source, text).
 
@@ -43,11 +43,11 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
     until it has the total budget.
 
     Returns doc_id, size, source_size, target, copies, and taken, the words the
-    mixture takes from the row.  Null and empty texts have size 0 and are never
+    mixture takes from the row, after the columns of ``docs`` named in ``carry``.  Null and empty texts have size 0 and are never
     taken.  The order depends only on ``seed`` and the rows, so reruns agree;
     repeated rows are queued one by one.
     """
-    sized = saved(docs.select("doc_id", F.col("source").isNull().alias("_unnamed"),
+    sized = saved(docs.select(*carry, "doc_id", F.col("source").isNull().alias("_unnamed"),
                               F.coalesce("source", F.lit("")).alias("_source"),
                               F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size")))
     names = ["_unnamed", "_source"]
@@ -69,13 +69,12 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (5, 2, 1), share: float =
     last = (running_total(copies, ["_all"], ["_finish", "size"], "size", "_total")
             .filter(F.col("_total") <= budget * (1 + 1e-12)).agg(F.coalesce(F.max("_finish"), F.lit(0.0))).first()[0])
     taken = F.size(F.filter("_finish", lambda at: at <= last))
-    return queued.select("doc_id", "size", "source_size", "target", taken.alias("copies"),
+    return queued.select(*carry, "doc_id", "size", "source_size", "target", taken.alias("copies"),
                          (taken * F.col("size")).cast("long").alias("taken"))
 
 
 def take_mixture(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that ``mix`` takes, with ``copies``, how often each one is taken."""
-    taken = (mix(docs, **options).filter("copies > 0").groupBy(F.col("doc_id").alias("_id"))
-             .agg(F.max("copies").alias("copies")))
-    docs = docs.drop("copies")
-    return docs.join(taken, docs["doc_id"].eqNullSafe(taken["_id"])).drop(taken["_id"])
+    rows = keyed(docs.drop("copies"))
+    taken = mix(rows, carry=(ROW_KEY,), **options).filter("copies > 0").select(ROW_KEY, "copies")
+    return rows.join(taken, ROW_KEY).drop(ROW_KEY)

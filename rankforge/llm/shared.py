@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+ROW_KEY = "_row_key"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,6 +36,15 @@ def saved(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` saved with ``ROW_KEY``, a number of its own for every row.
+
+    Ids may be null or shared, so rows are kept or dropped by this key.  It is
+    saved because a second computation could number the rows differently.
+    """
+    return saved(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()))
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character as it is.
 

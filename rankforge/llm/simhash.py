@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankforge.llm.components import connected_components
-from rankforge.llm.shared import saved
+from rankforge.llm.shared import ROW_KEY, keyed, saved
 
 GENERATOR = 0b101011100011  # x^11 + x^9 + x^7 + x^6 + x^5 + x + 1
 SEGMENTS = ((0, 22), (22, 21), (43, 21))  # first bit and width
@@ -44,12 +44,12 @@ def fingerprint(text: str | None, words: int, seed: int) -> int:
     return int(np.packbits(2 * ones > count).view(np.int64)[0])
 
 
-def fingerprints(docs: DataFrame, words: int = 3, seed: int = 42) -> DataFrame:
-    """doc_id and fingerprint of every row; a text without words has fingerprint 0."""
+def fingerprints(docs: DataFrame, words: int = 3, seed: int = 42, carry: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id, the columns named in ``carry`` and fingerprint of every row; a text without words has fingerprint 0."""
     @F.pandas_udf("long")
     def of_text(texts: pd.Series) -> pd.Series:
         return pd.Series([fingerprint(t, words, seed) for t in texts], dtype="int64")
-    return docs.select("doc_id", of_text("text").alias("fingerprint"))
+    return docs.select("doc_id", *carry, of_text("text").alias("fingerprint"))
 
 
 @functools.cache
@@ -125,17 +125,23 @@ def near_duplicates(docs: DataFrame, words: int = 3, seed: int = 42) -> DataFram
     have fingerprint 0 and link like any other; null ids never name a component
     unless all its ids are null.  Repeated rows are kept, other columns ignored.
     """
-    prints = saved(fingerprints(docs, words, seed))
+    return _placed(fingerprints(docs, words, seed)).select("doc_id", "fingerprint", "component_id")
+
+
+def _placed(prints: DataFrame) -> DataFrame:
+    """``prints`` with component_id and ``root``, the fingerprint that tells
+    components apart even where their ids are null or shared."""
+    prints = saved(prints)
     nodes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least_id")))
     roots = connected_components(links(nodes.select("fingerprint"))).withColumnRenamed("node", "fingerprint")
     placed = nodes.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     named = placed.groupBy("root").agg(F.min("least_id").alias("component_id"))
-    return (prints.join(placed.join(named, "root").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+    return prints.join(placed.join(named, "root").select("fingerprint", "root", "component_id"), "fingerprint")
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 3, seed: int = 42) -> DataFrame:
-    """``docs`` with the smallest doc_id of each component left, columns as they were."""
-    kept = (near_duplicates(docs, words, seed).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-            .select(F.col("doc_id").alias("_id")))
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_id"]), "left_semi").dropDuplicates(["doc_id"])
+    """``docs`` with one row of each component left, one with its smallest doc_id, columns as they were."""
+    rows = keyed(docs)
+    kept = (_placed(fingerprints(rows, words, seed, (ROW_KEY,))).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
+            .groupBy("root").agg(F.min(ROW_KEY).alias(ROW_KEY)).select(ROW_KEY))
+    return rows.join(kept, ROW_KEY, "left_semi").drop(ROW_KEY)
