@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankforge.llm import bpe
 from rankforge.llm.chunks import remove_repeats
 from rankforge.llm.decontaminate import contamination
 from rankforge.llm.exact import exact_duplicates
@@ -100,3 +101,11 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The SimHash of each document and the component of near copies it is in."""
     found = near_duplicates(table(spark, folder, "documents"), words=3)
     return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of each document's tokens and of the text that they decode to."""
+    path = bpe.tokenizer_file()
+    found = bpe.decode(bpe.encode(table(spark, folder, "documents"), path), path)
+    return found.select("doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
+                        sha256(F.col("decoded")).alias("decoded_sha256"))
