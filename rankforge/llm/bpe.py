@@ -19,6 +19,7 @@ from __future__ import annotations
 import json
 import os
 import re
+import string
 import struct
 from collections.abc import Iterator
 
@@ -27,8 +28,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-KEPT_TEXTS = 500_000  # pieces and words whose tokens a task remembers at a time
-KEPT_LENGTH = 100  # characters of the longest one it remembers
+KEPT_TEXTS = 250_000  # pieces and words whose tokens a task remembers at a time
+KEPT_LENGTH = 40  # characters of the longest one it remembers
+BATCH_ROWS = 500  # rows that a task hands back at a time
+PRINTABLE = "".join(map(chr, range(33, 127)))
+CONTROLS, SPACES = re.compile(r"[\x1c-\x1f]"), re.compile(r"[^\S\x1c-\x1f]+")
 
 
 def tokenizer_file(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
@@ -135,6 +139,9 @@ class TextEncoder:
         if (tokenizer.decoder or model["type"] != "BPE" or not self.normalizer
                 or self.normalizer.normalize_str("\t \n") != " " or self.pre_tokenizer.pre_tokenize_str(" ")):
             raise ValueError(f"{path} is not a BPE of words that only white space and the pre-tokenizer separate")
+        letters = string.ascii_lowercase
+        self.plain_ascii = (self.normalizer.normalize_str(PRINTABLE) == PRINTABLE.lower()
+                            and self.pre_tokenizer.pre_tokenize_str(letters)[0][0] == letters)
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
         self.automaton = Automaton(model["vocab"], merges, model["end_of_word_suffix"] or "")
         self.added = {token["content"]: token["id"] for token in settings["added_tokens"]}
@@ -149,14 +156,20 @@ class TextEncoder:
         return remember(self.words, word, struct.pack(f"<{len(tokens)}I", *tokens))
 
     def _piece(self, piece: str) -> bytes:
-        words = [word for word, _ in self.pre_tokenizer.pre_tokenize_str(piece)]
-        return remember(self.pieces, piece, b"".join([self.words.get(word) or self._word(word) for word in words]))
+        plain = self.plain_ascii and piece.isascii()
+        normal = piece.lower() if plain else self.normalizer.normalize_str(piece)
+        if plain and normal.isalpha():
+            packed = self.words.get(normal) or self._word(normal)
+        else:
+            packed = b"".join([self.words.get(word) or self._word(word)
+                               for word, _ in self.pre_tokenizer.pre_tokenize_str(normal)])
+        return remember(self.pieces, piece, packed)
 
     def _plain(self, text: str) -> bytes:
         """Tokens of a text without names of added tokens."""
-        pieces = self.pieces
-        return b"".join([pieces[p] if p in pieces else self._piece(p)
-                         for p in self.normalizer.normalize_str(text).split(" ")])
+        # str.split also splits at four control characters that are not white space here.
+        pieces, found = self.pieces, SPACES.split(text) if CONTROLS.search(text) else text.split()
+        return b"".join([pieces[p] if p in pieces else self._piece(p) for p in found])
 
     def encode(self, text: str) -> bytes:
         if not self.names.search(text):
@@ -165,38 +178,50 @@ class TextEncoder:
                          for part in self.names.split(text)])
 
 
-def encode(docs: DataFrame, path: str) -> DataFrame:
+def _names(encoder: TextEncoder) -> np.ndarray:
+    """The label of every token, by id."""
+    names = np.full(max(encoder.labels) + 1, "", object)
+    names[list(encoder.labels)] = list(encoder.labels.values())
+    return names
+
+
+def _spell(ids: bytes | None, names: np.ndarray) -> str:
+    return " ".join(names[np.frombuffer(ids or b"", "<u4")])
+
+
+def encode(docs: DataFrame, path: str, with_decoded: bool = False) -> DataFrame:
     """Add ``ids``: the tokens of each ``text``, as packed little-endian unsigned
     32-bit integers.
 
     ``path`` is a tokenizer file, read on the driver.  Its automaton, as large
     as the vocabulary, is sent to the tasks.  Names of added tokens in a text
     become those tokens.  Null and empty texts have no tokens.  Returns doc_id
-    and ids, one row for every row of ``docs``; other columns are ignored.
+    and ids, one row for every row of ``docs``, and with ``with_decoded`` also
+    ``decoded`` as from ``decode``; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(TextEncoder(path))
+    encoder = TextEncoder(path)
+    shared = docs.sparkSession.sparkContext.broadcast((encoder, _names(encoder)))
 
     def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encoder, names = shared.value
         for batch in batches:
-            batch["ids"] = [shared.value.encode(text or "") for text in batch.pop("text")]
-            yield batch
+            for start in range(0, len(batch), BATCH_ROWS):
+                part = batch.iloc[start:start + BATCH_ROWS]
+                rows = pd.DataFrame({"doc_id": part["doc_id"], "ids": [encoder.encode(text or "") for text in part["text"]]})
+                yield rows.assign(decoded=[_spell(ids, names) for ids in rows["ids"]]) if with_decoded else rows
 
-    return docs.select("doc_id", "text").mapInPandas(
-        encoded, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids binary"
+    return docs.select("doc_id", "text").mapInPandas(encoded, schema + (", decoded string" if with_decoded else ""))
 
 
 def decode(tokens: DataFrame, path: str) -> DataFrame:
     """Add ``decoded`` to ``tokens`` (doc_id, ids as from ``encode``): the labels
     of the arcs taken, one space apart.  No or null ids give an empty text."""
-    labels = TextEncoder(path).labels
-    names = np.full(max(labels) + 1, "", object)
-    names[list(labels)] = list(labels.values())
-    shared = tokens.sparkSession.sparkContext.broadcast(names)
+    shared = tokens.sparkSession.sparkContext.broadcast(_names(TextEncoder(path)))
 
     def decoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            batch["decoded"] = [" ".join(shared.value[np.frombuffer(ids or b"", "<u4")]) for ids in batch["ids"]]
-            yield batch
+            yield batch.assign(decoded=[_spell(ids, shared.value) for ids in batch["ids"]])
 
     return tokens.select("doc_id", "ids").mapInPandas(
         decoded, f"doc_id {tokens.schema['doc_id'].dataType.simpleString()}, ids binary, decoded string")

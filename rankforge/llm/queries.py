@@ -105,7 +105,6 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def word_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's tokens and of the text that they decode to."""
-    path = bpe.tokenizer_file()
-    found = bpe.decode(bpe.encode(table(spark, folder, "documents"), path), path)
+    found = bpe.encode(table(spark, folder, "documents"), bpe.tokenizer_file(), with_decoded=True)
     return found.select("doc_id", F.floor(F.length("ids") / 4).alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
                         sha256(F.col("decoded")).alias("decoded_sha256"))

@@ -59,6 +59,7 @@ def test_every_row_is_encoded(library, odd_docs):
         ids = np.frombuffer(r.ids, "<u4").tolist()
         assert ids == library.encode(texts[r.doc_id], add_special_tokens=False).ids
         assert r.decoded == library.decode(ids, skip_special_tokens=False)
+    assert sorted(map(repr, encode(odd_docs, path, with_decoded=True).collect())) == sorted(map(repr, got))
     assert decode(encode(odd_docs.limit(0), path), path).count() == 0
 
 
