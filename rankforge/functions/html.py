@@ -30,7 +30,7 @@ import re
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StructType
 
 # A tag's name ends at white space, "/" or ">", so <script-x> is no script.
 COMMENT = r"(?s)<!--.*?-->"
@@ -52,10 +52,22 @@ def decode_references(text: str) -> str:
     return html.unescape(LEADING_ZEROS.sub(r"\1", OUT_OF_RANGE.sub("\ufffd", text)))
 
 
-@F.pandas_udf(StringType())
-def decode_character_references(text: pd.Series) -> pd.Series:
-    """Decode HTML character references; text without ``&`` passes unchanged."""
-    return text.map(lambda s: decode_references(s) if isinstance(s, str) else s)
+def decode_each(texts: pd.Series) -> pd.DataFrame:
+    """``text`` and ``error`` per text; a text that cannot be decoded has an error
+    instead, and the others are not affected."""
+    rows = []
+    for text in texts:
+        try:
+            rows.append((None if text is None else decode_references(text), None))
+        except Exception as error:  # any fault of one page stays with that page
+            rows.append((None, f"{type(error).__name__}: {error}"))
+    return pd.DataFrame(rows, columns=["text", "error"], dtype=object)
+
+
+@F.pandas_udf(StructType().add("text", "string").add("error", "string"))
+def decode_character_references(text: pd.Series) -> pd.DataFrame:
+    """Decode HTML character references (see ``decode_each``)."""
+    return decode_each(text)
 
 
 def payload_text(payload: Column) -> Column:

@@ -45,3 +45,33 @@ def top_k(df: DataFrame, group: list[str], order: list[Column], k: int,
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
+
+
+def ranking_quality(scores: DataFrame, relevant: DataFrame, digits: int = 9) -> DataFrame:
+    """Quality of each query's complete ranking against its relevant documents.
+
+    ``scores`` (query_id, doc_id, score) is ranked by score, rounded to
+    ``digits``, ties by document id.  One row per query of ``relevant``
+    (query_id, doc_id): n_relevant, n_retrieved, n_relevant_retrieved,
+    precision_at_10, reciprocal_rank and average_precision.  Relevant documents
+    without a score count as not found.  Both numberings are range-partitioned,
+    so a query may match any number of documents.
+    """
+    wanted = relevant.select("query_id", "doc_id").distinct()
+    ranked = positions(scores.select("query_id", "doc_id", F.round("score", digits).alias("score"))
+                       .join(wanted.select("query_id").distinct(), "query_id", "left_semi"),
+                       [F.desc("score"), F.asc("doc_id")], groups=["query_id"], name="rank")
+    retrieved = ranked.groupBy("query_id").agg(F.max("rank").alias("n_retrieved"))
+    hits = positions(ranked.select("query_id", "doc_id", "rank").join(wanted, ["query_id", "doc_id"]),
+                     [F.asc("rank")], groups=["query_id"], name="nth")
+    found = hits.groupBy("query_id").agg(
+        F.count(F.lit(1)).alias("n_found"), F.count(F.when(F.col("rank") <= 10, 1)).alias("in_ten"),
+        F.min("rank").alias("first"), F.sum(F.col("nth") / F.col("rank")).alias("precisions"))
+    zero = F.lit(0).cast("long")
+    return (wanted.groupBy("query_id").agg(F.count(F.lit(1)).alias("n_relevant"))
+            .join(retrieved, "query_id", "left").join(found, "query_id", "left")
+            .select("query_id", "n_relevant", F.coalesce("n_retrieved", zero).alias("n_retrieved"),
+                    F.coalesce("n_found", zero).alias("n_relevant_retrieved"),
+                    (F.coalesce("in_ten", zero) / 10).alias("precision_at_10"),
+                    F.coalesce(1 / F.col("first"), F.lit(0.0)).alias("reciprocal_rank"),
+                    (F.coalesce("precisions", F.lit(0.0)) / F.col("n_relevant")).alias("average_precision")))

@@ -16,15 +16,18 @@ length and ``avgdl`` the collection mean:
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankforge.config import broadcast_if_small
+from rankforge.config import broadcast_if_small, materialize
 from rankforge.functions.text import tokenize
 from rankforge.operators.textmodel import FIELDS, TextModel
 
 K1 = 2.5
 B = 0.8
+MU = 2000.0
 LOG_EPSILON = 1e-7
 PAGERANK_FACTOR = 1_000_000.0
 
@@ -147,8 +150,15 @@ def ranking_features(judgments: DataFrame, topics: DataFrame, doc_features: Data
     queries = broadcast_if_small(topics.select("query_id").distinct())
     rows = (judgments.select("query_id", "doc_id", "relevance")
             .join(queries, "query_id", "left_semi")
-            .join(doc_features.select("doc_id", "pagerank", "content_length", "title_length"), "doc_id")
-            .join(scores, ["query_id", "doc_id"], "left")
+            .join(doc_features.select("doc_id", "pagerank", "content_length", "title_length"), "doc_id"))
+    return assemble_features(rows, scores, idf, keep=["query_id", "doc_id", "relevance"], log=log, fields=fields)
+
+
+def assemble_features(rows: DataFrame, scores: DataFrame, idf: DataFrame, keep: list[str], log: bool = True,
+                      fields: tuple[str, ...] = FIELDS) -> DataFrame:
+    """The columns ``keep`` and the eleven features of every row of ``rows``, which
+    has a pair of query_id and doc_id with the document's PageRank and lengths."""
+    rows = (rows.join(scores, ["query_id", "doc_id"], "left")
             .join(broadcast_if_small(idf), "query_id", "left"))
     raw = {
         "pagerank": F.col("pagerank").cast("double") * F.lit(PAGERANK_FACTOR),
@@ -161,5 +171,58 @@ def ranking_features(judgments: DataFrame, topics: DataFrame, doc_features: Data
         raw[f"{f}_idf"] = fidf
         raw[f"{f}_tfidf"] = tf * fidf
         raw[f"{f}_bm25"] = F.coalesce(F.col(f"{f}_bm25"), F.lit(0.0))
-    scored = rows.select("query_id", "doc_id", "relevance", *[raw[n].alias(n) for n in FEATURES])
+    scored = rows.select(*keep, *[raw[n].alias(n) for n in FEATURES])
     return log_features(scored, list(FEATURES)) if log else scored
+
+
+def language_model_scores(pairs: DataFrame, qvec: DataFrame, matched: DataFrame, lengths: DataFrame,
+                          model: TextModel, mu: float = MU) -> DataFrame:
+    """Query likelihood of each pair per field, smoothed with a Dirichlet prior.
+
+    ``f_lm`` is the sum over all vocabulary terms of the query of
+    ``qtf * ln((tf + mu * cf / C) / (dl + mu))`` with C the field's tokens in
+    the collection.  A term that the document lacks counts too, but its share
+    depends on the query alone; so each query's sum for an empty document is
+    worked out once, and only matched terms are joined to pairs.
+    """
+    totals = F.broadcast(model.field_stats.select(  # one row per field
+        "field", F.round(F.col("avg_length") * F.col("n_docs")).alias("total")))
+    # At most the capped vocabulary per field.
+    terms = model.term_stats.join(totals, "field").select("field", "term", (F.lit(mu) * F.col("cf") / F.col("total")).alias("prior"))
+    terms = materialize(qvec.select("query_id", "field", "term", "qtf").join(terms, ["field", "term"]), durable=False)
+
+    def wide(rows: DataFrame, keys: list[str], value: Column, name: str) -> DataFrame:
+        return rows.groupBy(*keys).agg(*[F.coalesce(F.sum(_in_field(f, value)), F.lit(0)).alias(f"{f}_{name}") for f in FIELDS])
+    empty = (wide(terms, ["query_id"], F.col("qtf") * F.log("prior"), "base")
+             .join(wide(terms, ["query_id"], F.col("qtf"), "size"), "query_id"))
+    gain = F.col("qtf") * F.log1p(F.col("tf") / F.col("prior"))
+    found = wide(matched.select("query_id", "doc_id", "field", "term", "tf").join(terms, ["query_id", "field", "term"]),
+                 ["query_id", "doc_id"], gain, "gain")
+    rows = (pairs.select("query_id", "doc_id").join(lengths.select("doc_id", "content_length", "title_length"), "doc_id")
+            .join(empty, "query_id", "left").join(found, ["query_id", "doc_id"], "left"))
+
+    def score(f: str) -> Column:
+        value = (F.col(f"{f}_base") + F.coalesce(F.col(f"{f}_gain"), F.lit(0.0))
+                 - F.col(f"{f}_size") * F.log(F.col(f"{f}_length") + F.lit(mu)))
+        return F.coalesce(F.least(value, F.lit(0.0)), F.lit(0.0)).alias(f"{f}_lm")
+    return rows.select("query_id", "doc_id", *[score(f) for f in FIELDS])
+
+
+def correlations(rows: DataFrame, columns: tuple[str, ...] = FEATURES) -> DataFrame:
+    """Pearson's correlation of every pair of ``columns``, from one aggregation.
+
+    Output: feature_a, feature_b (in the order of ``columns``), n_pairs (rows)
+    and correlation; null when either column is constant or there are no rows.
+    """
+    pairs = list(combinations(columns, 2))
+    sums = rows.agg(F.count(F.lit(1)).alias("n_pairs"), *[F.min(c).alias(f"min_{c}") for c in columns],
+                    *[F.max(c).alias(f"max_{c}") for c in columns], *[F.corr(a, b).alias(f"{a}-{b}") for a, b in pairs])
+
+    def varies(name: str) -> Column:
+        return F.col(f"min_{name}") < F.col(f"max_{name}")
+
+    def value(a: str, b: str) -> Column:
+        return F.when(varies(a) & varies(b), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"`{a}-{b}`"))))
+    return sums.select(F.inline(F.array(*[F.struct(
+        F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.col("n_pairs"), value(a, b).alias("correlation"))
+        for a, b in pairs])))

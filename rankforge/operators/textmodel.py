@@ -35,6 +35,11 @@ def field_lengths(tokens: DataFrame, keep: tuple[str, ...] = ("record_id", "doc_
     return tokens.select(*keep, "field", F.size("tokens").alias("length"))
 
 
+def mean_lengths(tokens: DataFrame) -> DataFrame:
+    """Per field ``n_docs``, its number of rows, and ``avg_length``, their mean token count."""
+    return tokens.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg(F.size("tokens")).alias("avg_length"))
+
+
 def term_counts(tokens: DataFrame) -> DataFrame:
     """Per field and term: ``cf`` (occurrences) and ``df`` (rows containing it).
 

@@ -13,6 +13,8 @@ from rankforge.operators import crawl as C
 from rankforge.operators import textmodel as T
 from rankforge.operators import vectors as V
 from rankforge.operators import scoring as S
+from rankforge.operators.extract import drop_failed_records, failed_records
+from rankforge.operators.extract import html_extract as html_extract_records
 from rankforge.plans.workload import CrawlTables, FeatureWorkload
 
 
@@ -93,6 +95,18 @@ def html_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
     return w.docs.select("record_id", "doc_id", "url", "title", "content")
 
 
+def complete_payload_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text and title of every qualifying record, its HTTP header included."""
+    docs = html_extract_records(FeatureWorkload(spark, tables_dir).qualifying, complete=True)
+    return drop_failed_records(docs).select("record_id", "doc_id", "url", "title", "content")
+
+
+def extraction_failures(records: DataFrame) -> DataFrame:
+    """The records whose text extraction fails, each with its reason and how many share it."""
+    failed = failed_records(html_extract_records(C.trec_id_filter(records))).select("record_id", "doc_id", "url", "error")
+    return failed.join(failed.groupBy("error").agg(F.count(F.lit(1)).alias("n_records")), "error")
+
+
 def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tokens of each qualifying record's content and title."""
     return FeatureWorkload(spark, tables_dir).tokens
@@ -119,7 +133,8 @@ def idf_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mean_field_length(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return FeatureWorkload(spark, tables_dir).model.field_stats
+    """Fitted documents and mean token count per field, without fitting a vocabulary."""
+    return T.mean_lengths(FeatureWorkload(spark, tables_dir).tokens)
 
 
 def text_model_save_load(spark: SparkSession, tables_dir: str, model_path: str) -> DataFrame:
@@ -159,4 +174,5 @@ def tfidf_weights(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_term_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     w = FeatureWorkload(spark, tables_dir)
+    w.share_text()
     return V.document_term_vectors(w.listed_tokens, w.postings, w.model)

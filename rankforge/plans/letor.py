@@ -16,6 +16,8 @@ from rankforge.operators import letor as E
 from rankforge.plans.workload import CrawlTables
 from rankforge.sources.letor import letor_lines_by_query as key_lines
 from rankforge.sources.letor import letor_scan as parse_lines
+from rankforge.sources.letor import read_letor_files
+from rankforge.sources.lists import list_files
 
 FOLDS = 5
 SEED = 42
@@ -86,6 +88,18 @@ def feature_store_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return E.all_entries(_index(spark, tables_dir), saliency_sources=(t.asset_manifest, t.asset_files))
 
 
+def feature_store(spark: SparkSession, letor_path: str, asset_dir: str) -> DataFrame:
+    """Training view of LETOR text files: the entries whose query-specific
+    screenshot lies in ``asset_dir``, with its path and, if present, the saliency
+    map's path, both relative to that folder.
+
+    Spark lists the folder; no file in it is opened.
+    """
+    entries = E.dedupe_entries(parse_lines(read_letor_files(spark, letor_path)))
+    files = list_files(spark, asset_dir)
+    return E.all_entries(entries, image_assets=files, saliency_sources=(files,), query_specific=True, only_with_image=True)
+
+
 def asset_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = CrawlTables(spark, tables_dir)
     return E.asset_coverage(_index(spark, tables_dir), t.asset_files, t.asset_manifest)

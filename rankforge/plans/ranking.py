@@ -16,7 +16,7 @@ from rankforge.operators import letor as E
 from rankforge.operators import scoring as S
 from rankforge.operators import textmodel as T
 from rankforge.operators import vectors as V
-from rankforge.operators.ranking import top_k
+from rankforge.operators.ranking import ranking_quality, top_k
 from rankforge.plans.workload import FeatureWorkload
 
 FIELDS = T.FIELDS
@@ -135,27 +135,47 @@ def judged_pair_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bm25_top10_retrieval(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """For every topic, the ``k`` crawled documents with the highest content BM25.
 
-    Every document's current record is scored, not only judged ones.  Only
-    query terms are counted (the query vectors are broadcast after a size
-    check), pairs aggregate partially before the shuffle, and the per-query
-    top ``k`` is cut inside each task before the final shuffle.
+    Every document's current record is scored, not only judged ones, and the
+    per-query top ``k`` is cut inside each task before the final shuffle.
     """
-    w = FeatureWorkload(spark, tables_dir)
-    current = C.current_records(w.docs.withColumnRenamed("doc_id", "trec_id"), key="trec_id",
-                                columns=["record_id", "warc_date", "content"])
-    tokens = T.field_tokens(current.withColumnRenamed("trec_id", "doc_id"), fields=("content",),
-                            keep=("doc_id",))
-    qvec = w.query_vectors.filter(F.col("field") == "content")
-    post = V.postings(tokens, w.model, terms=qvec.select("field", "term"))
-    matched = post.join(broadcast_if_small(qvec.select("query_id", "field", "term", "qtf")),
-                        ["field", "term"])
-    scores = S.pair_scores(matched, w.model.field_stats, fields=("content",))
-    positive = scores.filter(F.col("content_bm25") > 0).select(
-        "query_id", "doc_id", F.col("content_bm25").alias("score"))
-    ranked = top_k(positive, ["query_id"], [F.desc("score"), F.asc("doc_id")], k)
+    scores = FeatureWorkload(spark, tables_dir).crawl_scores
+    ranked = top_k(scores, ["query_id"], [F.desc("score"), F.asc("doc_id")], k)
     return ranked.select("query_id", F.col("rank").cast("int"), "doc_id", "score")
 
 
+def bm25_retrieval_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well content BM25 over the whole crawl finds each topic's relevant documents."""
+    w = FeatureWorkload(spark, tables_dir)
+    relevant = w.tables.judgments.filter("relevance >= 1").join(w.tables.topics, "query_id", "left_semi")
+    return ranking_quality(w.crawl_scores, relevant)
+
+
+def rerank_candidates(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """Each topic's ``k`` best listed documents by content BM25, with all eleven features."""
+    w = FeatureWorkload(spark, tables_dir)
+    w.share_text()
+    content = w.query_postings.filter("field = 'content'").select("doc_id", "field", "term", "tf", "dl")
+    found = S.pair_scores(content.join(broadcast_if_small(w.query_vectors), ["field", "term"]),
+                          w.model.field_stats, fields=("content",)).filter("content_bm25 > 0")
+    rows = found.select("query_id", "doc_id", F.round("content_bm25", 9).alias("score")).join(
+        w.doc_features.select("doc_id", "pagerank", "content_length", "title_length"), "doc_id")
+    best = materialize(top_k(rows, ["query_id"], [F.desc("score"), F.asc("doc_id"), F.desc("pagerank")], k))
+    pairs = best.select("query_id", "doc_id").distinct()
+    scores = S.pair_scores(S.matched_terms(pairs, w.query_vectors, w.query_postings), w.model.field_stats)
+    return S.assemble_features(best, scores, w.idf_scores, keep=["query_id", "rank", "doc_id"])
+
+
+def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Correlation of each pair of the eleven features over all scored pairs."""
+    return S.correlations(FeatureWorkload(spark, tables_dir).ranking_features(log=True))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Query likelihood of every judged pair per field."""
+    w = FeatureWorkload(spark, tables_dir)
+    return S.language_model_scores(w.pairs, w.query_vectors, w.matched, w.listed_features, w.model)
+
+
 def crawl_to_folds(spark: SparkSession, tables_dir: str, k: int = 5, seed: int = 42) -> DataFrame:
     """Scored pairs, normalized per query, in ``k`` rotated cross-validation folds."""
     w = FeatureWorkload(spark, tables_dir)

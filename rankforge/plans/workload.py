@@ -2,9 +2,11 @@
 
 ``FeatureWorkload`` builds each intermediate table lazily and at most once, so
 a job that needs several of them (for example the full crawl-to-folds job)
-extracts the crawl once, fits once and scores once.  The outputs of the
-expensive stages (extracted text, term counts) are checkpointed; the tables
-derived from them are persisted and, if lost, rebuilt from those checkpoints.
+extracts the crawl once, fits once and scores once.  The term
+counts are checkpointed, and so is the extracted text if both the model fit and
+the listed documents need it; a job with one use for the text never stores it.
+The tables derived from them are persisted and, if lost, rebuilt from those
+checkpoints.
 """
 
 from __future__ import annotations
@@ -61,6 +63,7 @@ class FeatureWorkload:
         self.tables = tables or CrawlTables(spark, tables_dir)
         self.vocab_size = vocab_size
         self._model = model
+        self._shared = False
 
     # --- crawl -----------------------------------------------------------------
     @cached_property
@@ -71,14 +74,21 @@ class FeatureWorkload:
     @cached_property
     def extracted(self) -> DataFrame:
         """Text of every qualifying record, failures included (``error`` set)."""
-        return materialize(html_extract(self.qualifying, keep=("warc_date",)))
+        return html_extract(self.qualifying, keep=("warc_date",))
 
-    @cached_property
+    def share_text(self) -> None:
+        """Store the extracted text, for jobs that fit a model and score documents
+        with it.  Call it before either; under a given model there is one use only."""
+        if self._model is None and not self._shared and "listed_docs" not in self.__dict__:
+            self._shared = True
+            self.extracted = materialize(self.extracted)
+
+    @property
     def docs(self) -> DataFrame:
         """Text of every qualifying record whose extraction succeeded."""
         return drop_failed_records(self.extracted)
 
-    @cached_property
+    @property
     def tokens(self) -> DataFrame:
         """(record_id, doc_id, field, tokens) for every qualifying record."""
         return T.field_tokens(self.docs)
@@ -95,9 +105,9 @@ class FeatureWorkload:
     def listed_docs(self) -> DataFrame:
         """Current record of each listed document: doc_id, record_id, url, title,
         content."""
-        # Without a model to fit, only the listed records' payloads are read and extracted.
-        docs = self.docs if "extracted" in self.__dict__ else drop_failed_records(materialize(html_extract(
-            C.listed_records(self.qualifying, self.tables.doc_ids), keep=("warc_date",))))
+        # Without stored text, only the listed records' payloads are read and extracted.
+        docs = self.docs if self._shared else drop_failed_records(html_extract(
+            C.listed_records(self.qualifying, self.tables.doc_ids), keep=("warc_date",)))
         listed = C.listed_records(docs.withColumnRenamed("doc_id", "trec_id"), self.tables.doc_ids)
         current = C.current_records(listed, key="trec_id",
                                     columns=["record_id", "warc_date", "url", "title", "content"])
@@ -131,8 +141,8 @@ class FeatureWorkload:
     @cached_property
     def postings(self) -> DataFrame:
         """Vocabulary term counts of every listed document."""
-        model = self.model  # first, so that the listed documents share the text it is fitted on
-        return V.postings(self.listed_tokens, model)
+        self.share_text()
+        return V.postings(self.listed_tokens, self.model)
 
     # --- queries and pairs -----------------------------------------------------
     @cached_property
@@ -141,16 +151,40 @@ class FeatureWorkload:
 
     @cached_property
     def pairs(self) -> DataFrame:
+        self.share_text()
         return S.judged_pairs(self.tables.judgments, self.tables.topics,
                               self.doc_features.select("doc_id"))
 
     @cached_property
     def query_postings(self) -> DataFrame:
         """Postings of listed documents restricted to query terms."""
-        model = self.model  # first, as above
-        return V.postings(self.listed_tokens, model,
+        self.share_text()
+        return V.postings(self.listed_tokens, self.model,
                           terms=self.query_vectors.select("field", "term"))
 
+    @cached_property
+    def crawl_scores(self) -> DataFrame:
+        """Content BM25 of every topic with every crawled document's current record.
+
+        Output: query_id, doc_id, score; only pairs with a score above 0.  The
+        current records are found from narrow columns, and of the text only
+        the counts of query terms are shuffled.
+        """
+        self.share_text()
+        current = C.current_records(self.qualifying.select("trec_id", "record_id", "warc_date"),
+                                    columns=["record_id", "warc_date"])
+        # Each row is counted on its own first, so that copies of a record do not add up.
+        rows = self.docs.select(F.struct("doc_id", "record_id", F.monotonically_increasing_id().alias("row")).alias("doc_id"),
+                                "content")
+        queries = self.query_vectors.filter(F.col("field") == "content")
+        found = V.postings(T.field_tokens(rows, fields=("content",), keep=("doc_id",)), self.model,
+                           terms=queries.select("field", "term"))
+        found = (found.select("doc_id.doc_id", "doc_id.record_id", "field", "term", "tf", "dl").distinct()
+                 .join(current.select(F.col("trec_id").alias("doc_id"), "record_id"), ["doc_id", "record_id"], "left_semi"))
+        matched = found.join(broadcast_if_small(queries), ["field", "term"])
+        scores = S.pair_scores(matched, self.model.field_stats, fields=("content",))
+        return scores.filter("content_bm25 > 0").select("query_id", "doc_id", F.col("content_bm25").alias("score"))
+
     @cached_property
     def matched(self) -> DataFrame:
         return S.matched_terms(self.pairs, self.query_vectors, self.query_postings)
@@ -166,5 +200,6 @@ class FeatureWorkload:
         return S.idf_scores(self.tables.topics, self.query_vectors)
 
     def ranking_features(self, log: bool = True) -> DataFrame:
+        self.share_text()
         return S.ranking_features(self.tables.judgments, self.tables.topics, self.doc_features,
                                   self.pair_scores, self.idf_scores, log=log)

@@ -61,3 +61,16 @@ def qrels_lines(judgments: DataFrame) -> DataFrame:
     """Judgment rows formatted as TREC lines (the inverse of ``qrels_scan``)."""
     return judgments.select(F.concat_ws(" ", F.col("query_id").cast("string"), "iteration", "doc_id",
                                         F.col("relevance").cast("string")).alias("line"))
+
+
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files below ``folder``: path (relative to it), size_bytes and modified.
+
+    Only the listing is read, whatever the files hold.  Names that start with
+    ``.`` or ``_`` are left out, as everywhere in Spark.
+    """
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    at = F.instr("path", root)
+    return found.select(F.col("path").substr(at + len(root), F.length("path")).alias("path"),
+                        F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified"))
