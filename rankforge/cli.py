@@ -18,8 +18,8 @@ def main(argv: list[str] | None = None) -> None:
     sub = parser.add_subparsers(dest="job", required=True)
 
     def crawl_args(p):
-        p.add_argument("--crawl", required=True, help="Parquet table of records or WARC files")
-        p.add_argument("--crawl-format", choices=["parquet", "warc"], default="parquet")
+        p.add_argument("--crawl", required=True, help="Parquet table of records, WARC files or SequenceFiles; several paths with commas")
+        p.add_argument("--crawl-format", default="parquet", help="parquet, warc or sequencefile; one per path")
         p.add_argument("--id-list", required=True, help="document id list (text or .parquet)")
 
     p = sub.add_parser("fit")
@@ -42,7 +42,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True)
     for name in ("--crawl", "--id-list", "--judgments", "--letor"):
         p.add_argument(name)
-    p.add_argument("--crawl-format", choices=["parquet", "warc"], default="parquet")
+    p.add_argument("--crawl-format", default="parquet", help="parquet, warc or sequencefile; one per path")
     p = sub.add_parser("all")
     crawl_args(p)
     for name in ("--pagerank", "--topics", "--judgments", "--out"):

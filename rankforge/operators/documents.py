@@ -2,9 +2,9 @@
 
 A document's current fetch is its record with the latest ``warc_date``, ties
 broken by the greatest ``record_id``; ``n_fetches`` counts its distinct
-record ids.  Both are order-independent, so the table can be built in one pass
-or merged batch by batch (``merge_document_index``) with the same result, and
-replaying a batch changes nothing.
+record ids.  Both are order-independent, so the table is the same whether the
+fetches come in one pass or were appended to a log batch by batch, and a batch
+that comes again changes nothing.
 """
 
 from __future__ import annotations
@@ -14,52 +14,23 @@ from pyspark.sql import functions as F
 
 from rankforge.operators.crawl import response_documents
 
-INDEX_COLUMNS = ["doc_id", "record_id", "url", "warc_date", "content_length", "n_fetches"]
-SEEN_COLUMNS = ["record_id", "doc_id"]
+FETCHES_SCHEMA = "doc_id string, record_id string, url string, warc_date timestamp, content_length bigint"
 
 
-def _fetches(records: DataFrame) -> DataFrame:
+def document_fetches(records: DataFrame) -> DataFrame:
+    """The narrow part of each response record that the documents table needs."""
     return response_documents(records).select(
         F.col("trec_id").alias("doc_id"), "record_id", F.col("target_uri").alias("url"),
         "warc_date", "content_length")
 
 
-def _latest():
-    return F.max_by(F.struct("record_id", "url", "warc_date", "content_length"),
-                    F.struct("warc_date", "record_id"))
-
-
-def document_index(records: DataFrame) -> DataFrame:
-    """Documents table of a set of crawl records.
+def document_index(fetches: DataFrame) -> DataFrame:
+    """Documents table of a set of fetches.
 
     Identical repeated rows count once.  Both aggregates are partial before
     the shuffle, so a document fetched many times is reduced map-side.
     """
-    fetches = _fetches(records)
+    latest = F.max_by(F.struct("record_id", "url", "warc_date", "content_length"), F.struct("warc_date", "record_id"))
     return (fetches.groupBy("doc_id")
-            .agg(_latest().alias("c"), F.count_distinct("record_id").alias("n_fetches"))
-            .select("doc_id", "c.record_id", "c.url", "c.warc_date", "c.content_length",
-                    "n_fetches"))
-
-
-def merge_document_index(index: DataFrame, seen: DataFrame,
-                         batch: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Merge a batch of crawl records into (documents table, seen record ids).
-
-    Records already seen are ignored, so replays change nothing; new records
-    raise ``n_fetches`` and replace the current fetch when they are newer.
-    Returns the new documents table and the new seen-record table.
-    """
-    fresh = _fetches(batch).join(seen.select("record_id"), "record_id", "left_anti") \
-        .dropDuplicates(["record_id"])
-    new_seen = seen.select(*SEEN_COLUMNS).unionByName(fresh.select(*SEEN_COLUMNS))
-    added = (fresh.groupBy("doc_id")
-             .agg(_latest().alias("c"), F.count(F.lit(1)).alias("n_fetches"))
-             .select("doc_id", "c.record_id", "c.url", "c.warc_date", "c.content_length",
-                     "n_fetches"))
-    merged = (index.select(*INDEX_COLUMNS).unionByName(added)
-              .groupBy("doc_id")
-              .agg(_latest().alias("c"), F.sum("n_fetches").alias("n_fetches"))
-              .select("doc_id", "c.record_id", "c.url", "c.warc_date", "c.content_length",
-                      F.col("n_fetches").cast("bigint").alias("n_fetches")))
-    return merged, new_seen
+            .agg(latest.alias("c"), F.count_distinct("record_id").alias("n_fetches"))
+            .select("doc_id", "c.record_id", "c.url", "c.warc_date", "c.content_length", "n_fetches"))

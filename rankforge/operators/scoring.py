@@ -216,13 +216,15 @@ def correlations(rows: DataFrame, columns: tuple[str, ...] = FEATURES) -> DataFr
     """
     pairs = list(combinations(columns, 2))
     sums = rows.agg(F.count(F.lit(1)).alias("n_pairs"), *[F.min(c).alias(f"min_{c}") for c in columns],
-                    *[F.max(c).alias(f"max_{c}") for c in columns], *[F.corr(a, b).alias(f"{a}-{b}") for a, b in pairs])
+                    *[F.max(c).alias(f"max_{c}") for c in columns], *[F.stddev_pop(c).alias(f"spread_{c}") for c in columns],
+                    *[F.covar_pop(a, b).alias(f"{a}-{b}") for a, b in pairs])
 
     def varies(name: str) -> Column:
         return F.col(f"min_{name}") < F.col(f"max_{name}")
 
     def value(a: str, b: str) -> Column:
-        return F.when(varies(a) & varies(b), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.col(f"`{a}-{b}`"))))
+        found = F.try_divide(F.col(f"`{a}-{b}`"), F.col(f"spread_{a}") * F.col(f"spread_{b}"))
+        return F.when(varies(a) & varies(b), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), found)))
     return sums.select(F.inline(F.array(*[F.struct(
         F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.col("n_pairs"), value(a, b).alias("correlation"))
         for a, b in pairs])))

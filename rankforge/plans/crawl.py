@@ -13,6 +13,7 @@ from rankforge.operators import crawl as C
 from rankforge.operators import textmodel as T
 from rankforge.operators import vectors as V
 from rankforge.operators import scoring as S
+from rankforge.operators.documents import document_fetches, document_index
 from rankforge.operators.extract import drop_failed_records, failed_records
 from rankforge.operators.extract import html_extract as html_extract_records
 from rankforge.plans.workload import CrawlTables, FeatureWorkload
@@ -82,9 +83,8 @@ def listed_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def crawl_document_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current fetch and fetch count of every document of the crawl."""
-    from rankforge.operators.documents import document_index
-    return document_index(CrawlTables(spark, tables_dir).crawl_records)
+    """Current fetch and fetch count of every document of the crawl, in one pass."""
+    return document_index(document_fetches(CrawlTables(spark, tables_dir).crawl_records))
 
 
 # --- extraction and tokens ----------------------------------------------------

@@ -1,33 +1,46 @@
 """Batch jobs with explicit input and output paths, for ``spark-submit``.
 
-Crawl input is either a Parquet table of records (``CRAWL_RECORDS`` schema)
-or WARC files; id lists, PageRank files and judgments are text files or
+Crawl input is a Parquet table of records (``CRAWL_RECORDS`` schema), WARC
+files or SequenceFiles, or several of them: ``crawl`` and ``crawl_format`` may
+list as many paths and formats, separated by commas.  Id lists, PageRank files and judgments are text files or
 Parquet tables.  Every job overwrites its outputs, so a job stopped half way
 can simply be run again without leaving duplicate output.
 """
 
 from __future__ import annotations
 
+import logging
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankforge.operators import letor as E
+from rankforge.operators.extract import counted
 from rankforge.operators.scoring import FEATURES
 from rankforge.operators import textmodel as T
 from rankforge.operators import vectors as V
+from rankforge.plans.crawl import extraction_failures
 from rankforge.plans.ranking import feature_vectors
 from rankforge.plans.workload import CrawlTables, FeatureWorkload
 from rankforge.sinks.text import write_chunks, write_folds, write_letor, write_table
 from rankforge.sources import lists as L
 from rankforge.sources.tables import SCHEMAS
-from rankforge.sources.warc import damaged_records, warc_scan
+from rankforge.sources.warc import damaged_records, warc_scan, warc_sequencefile_scan
+
+SCANS = {"warc": warc_scan, "sequencefile": warc_sequencefile_scan}
+log = logging.getLogger(__name__)
 
 
 def read_crawl(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Crawl records from a Parquet table or from WARC files."""
+    """Sound crawl records of every path in ``path``, each read by its own format."""
+    formats = fmt.split(",")
+    if len(formats) > 1:
+        parts = zip(path.split(","), formats, strict=True)
+        return reduce(DataFrame.unionByName, [read_crawl(spark, *part) for part in parts])
     if fmt == "parquet":
         return spark.read.schema(SCHEMAS["crawl_records"]).parquet(path)
-    records = warc_scan(spark, path).filter(F.col("error").isNull())
+    records = SCANS[fmt](spark, path).filter(F.col("error").isNull())
     return records.select("record_id", F.col("file").alias("warc_file"),
                           F.col("record_index").alias("record_offset"), "warc_type", "warc_date",
                           F.col("url").alias("target_uri"), "trec_id", "content_length",
@@ -60,9 +73,17 @@ def _tables(spark, crawl, crawl_format, id_list, pagerank=None, topics=None, jud
 
 def fit_text_model_job(spark: SparkSession, crawl: str, id_list: str, model_path: str,
                        crawl_format: str = "parquet", vocab_size: int = T.VOCAB_SIZE) -> T.TextModel:
-    """Fit the per-field text model on the whole crawl and save it."""
+    """Fit the per-field text model on the whole crawl and save it.
+
+    Records whose text extraction fails are skipped and their number is logged;
+    ``audit_job`` lists them.
+    """
     w = FeatureWorkload(spark, tables=_tables(spark, crawl, crawl_format, id_list), vocab_size=vocab_size)
+    w.extracted, counts = counted(w.extracted)
     w.model.save(model_path)
+    found = counts.get
+    log.log(logging.WARNING if found["n_failed"] else logging.INFO,
+            "fitted %d records, skipped %d", found["n_records"] - found["n_failed"], found["n_failed"])
     return T.TextModel.load(spark, model_path)
 
 
@@ -109,18 +130,19 @@ def audit_job(spark: SparkSession, out_dir: str, crawl: str | None = None, id_li
               judgments: str | None = None, letor: str | None = None,
               crawl_format: str = "parquet") -> None:
     """Write input audits under ``out_dir``: damaged stretches of archives, crawl
-    records the model fit leaves out (with the reason), pairs judged more than once, and per LETOR file a
+    records the model fit leaves out and pages whose extraction fails (with the reasons), pairs judged more than once, and per LETOR file a
     report plus the lines that fail to parse.  Nothing stops on bad input."""
     from rankforge.operators import crawl as C
     from rankforge.operators.validation import letor_file_report, letor_quarantine, repeated_judgments
     from rankforge.sources.letor import letor_scan, read_letor_files
-    if crawl and crawl_format == "warc":
-        write_table(damaged_records(warc_scan(spark, crawl)), f"{out_dir}/crawl_damaged")
+    if crawl and crawl_format in SCANS:
+        write_table(damaged_records(SCANS[crawl_format](spark, crawl)), f"{out_dir}/crawl_damaged")
     if crawl and id_list:
         records = read_crawl(spark, crawl, crawl_format)
         ids = L.doc_id_scan(read_list(spark, id_list, "id_list"))
         write_table(C.quarantined_records(records, ids), f"{out_dir}/crawl_quarantine")
         write_table(C.crawl_file_stats(records), f"{out_dir}/crawl_files")
+        write_table(extraction_failures(records), f"{out_dir}/crawl_failed")
     if judgments:
         write_table(repeated_judgments(read_list(spark, judgments, "judgments")), f"{out_dir}/repeated_judgments")
     if letor:

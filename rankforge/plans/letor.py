@@ -17,7 +17,7 @@ from rankforge.plans.workload import CrawlTables
 from rankforge.sources.letor import letor_lines_by_query as key_lines
 from rankforge.sources.letor import letor_scan as parse_lines
 from rankforge.sources.letor import read_letor_files
-from rankforge.sources.lists import list_files
+from rankforge.sources.lists import existing_files
 
 FOLDS = 5
 SEED = 42
@@ -93,10 +93,12 @@ def feature_store(spark: SparkSession, letor_path: str, asset_dir: str) -> DataF
     screenshot lies in ``asset_dir``, with its path and, if present, the saliency
     map's path, both relative to that folder.
 
-    Spark lists the folder; no file in it is opened.
+    Only the paths of the entries are looked up; no file is opened or listed.
     """
     entries = E.dedupe_entries(parse_lines(read_letor_files(spark, letor_path)))
-    files = list_files(spark, asset_dir)
+    paths = E.image_paths(entries).select(F.explode(F.array(
+        F.col("query_image_path"), F.format_string("saliency/%s.png", "doc_id"))).alias("path"))
+    files = existing_files(paths, asset_dir)
     return E.all_entries(entries, image_assets=files, saliency_sources=(files,), query_specific=True, only_with_image=True)
 
 

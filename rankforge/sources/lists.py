@@ -7,9 +7,15 @@ message that names the line.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rankforge.sources.paths import open_path
+
 # A decimal number, plain or with an exponent.
 DECIMAL = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 
@@ -63,14 +69,15 @@ def qrels_lines(judgments: DataFrame) -> DataFrame:
                                         F.col("relevance").cast("string")).alias("line"))
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The files below ``folder``: path (relative to it), size_bytes and modified.
+def existing_files(paths: DataFrame, folder: str) -> DataFrame:
+    """Those of ``paths`` (path, relative to ``folder``) that are files there.
 
-    Only the listing is read, whatever the files hold.  Names that start with
-    ``.`` or ``_`` are left out, as everywhere in Spark.
+    Tasks look up their own paths in batches, so the folder may hold any number
+    of other files.  It must lie on a file system that Arrow knows.
     """
-    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder).toUri().getPath().rstrip("/") + "/"
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    at = F.instr("path", root)
-    return found.select(F.col("path").substr(at + len(root), F.length("path")).alias("path"),
-                        F.col("length").alias("size_bytes"), F.col("modificationTime").alias("modified"))
+    def known(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        system, root = open_path(folder)
+        for batch in batches:
+            found = system.get_file_info([f"{root.rstrip('/')}/{path}" for path in batch["path"]])
+            yield batch[[info.type == FileType.File for info in found]]
+    return paths.select("path").distinct().mapInPandas(known, "path string")

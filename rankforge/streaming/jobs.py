@@ -10,13 +10,11 @@ from rankforge.config import broadcast_if_small
 from rankforge.functions.urls import host
 from rankforge.operators import crawl as C
 from rankforge.operators import textmodel as T
-from rankforge.operators.documents import INDEX_COLUMNS
+from rankforge.operators.documents import FETCHES_SCHEMA, document_fetches, document_index
 from rankforge.operators.extract import drop_failed_records, html_extract
-from rankforge.sinks.keyed import SnapshotTable
+from rankforge.sinks.changes import append_changes, newest, read_changes
 from rankforge.sources.tables import CRAWL_RECORDS
 
-INDEX_SCHEMA = ("doc_id string, record_id string, url string, warc_date timestamp, "
-                "content_length bigint, n_fetches bigint")
 COUNTS_SCHEMA = "field string, term string, cf bigint, df bigint"
 HOST_DAY_SCHEMA = "host string, day date, trec_id string, n_records bigint"
 FEATURES_SCHEMA = ("doc_id string, record_id string, warc_date timestamp, url string, title string, "
@@ -29,37 +27,31 @@ def record_stream(spark: SparkSession, source_path: str, files_per_trigger: int
             .option("maxFilesPerTrigger", files_per_trigger).parquet(source_path))
 
 
-def _run(updates: DataFrame, table: SnapshotTable, checkpoint: str, mode: str = "update") -> SnapshotTable:
+def _run(updates: DataFrame, table_path: str, checkpoint: str, mode: str = "update") -> None:
+    """Append what each batch changes to the log at ``table_path``."""
     query = (updates.writeStream.outputMode(mode)
-             .foreachBatch(lambda batch, batch_id: table.upsert(batch, batch_id))
+             .foreachBatch(lambda batch, _: append_changes(batch, table_path))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return table
 
 
 # --- documents table -----------------------------------------------------------
 
-def document_index_updates(records: DataFrame) -> DataFrame:
-    """Running documents table: current fetch and distinct fetch count per id.
+def merge_documents(records: DataFrame, table_path: str) -> None:
+    """Merge a batch of crawl records into the documents table at ``table_path``."""
+    append_changes(document_fetches(records), table_path)
 
-    Record ids seen before are dropped by the state store, so a repeated or
-    replayed record never counts twice.
-    """
-    fetches = C.response_documents(records).select(
-        F.col("trec_id").alias("doc_id"), "record_id", F.col("target_uri").alias("url"),
-        "warc_date", "content_length").dropDuplicates(["record_id"])
-    latest = F.max_by(F.struct("record_id", "url", "warc_date", "content_length"),
-                      F.struct("warc_date", "record_id"))
-    return (fetches.groupBy("doc_id").agg(latest.alias("c"), F.count(F.lit(1)).alias("n_fetches"))
-            .select("doc_id", "c.record_id", "c.url", "c.warc_date", "c.content_length", "n_fetches"))
+
+def documents_table(spark: SparkSession, table_path: str) -> DataFrame:
+    """The documents table at ``table_path``, as of the last merged batch."""
+    return document_index(read_changes(spark, table_path, FETCHES_SCHEMA))
 
 
 def run_document_index(spark: SparkSession, source_path: str, table_path: str,
                        checkpoint: str) -> DataFrame:
-    table = SnapshotTable(spark, table_path, INDEX_SCHEMA, ["doc_id"])
-    _run(document_index_updates(record_stream(spark, source_path)), table, checkpoint)
-    return table.read().select(*INDEX_COLUMNS)
+    _run(document_fetches(record_stream(spark, source_path)), table_path, checkpoint, "append")
+    return documents_table(spark, table_path)
 
 
 # --- text model counts -------------------------------------------------------------
@@ -83,9 +75,9 @@ def term_count_updates(records: DataFrame, doc_ids: DataFrame) -> DataFrame:
 def run_text_model(spark: SparkSession, source_path: str, doc_ids: DataFrame, table_path: str,
                    checkpoint: str, vocab_size: int = T.VOCAB_SIZE) -> T.TextModel:
     """Keep running counts current, then derive the model from them."""
-    table = SnapshotTable(spark, table_path, COUNTS_SCHEMA, ["field", "term"])
-    _run(term_count_updates(record_stream(spark, source_path), doc_ids), table, checkpoint)
-    counts = table.read()
+    _run(term_count_updates(record_stream(spark, source_path), doc_ids), table_path, checkpoint)
+    # Running counts only grow, so the greatest is the newest.
+    counts = newest(read_changes(spark, table_path, COUNTS_SCHEMA), ["field", "term"], ["df", "cf"])
     field_stats = T.field_stats_from_counts(counts)
     return T.TextModel(T.idf_fit(T.vocabulary_fit(counts, vocab_size), field_stats), field_stats)
 
@@ -110,25 +102,27 @@ def host_day_counts(per_document: DataFrame) -> DataFrame:
 
 def run_host_day_counts(spark: SparkSession, source_path: str, table_path: str,
                         checkpoint: str) -> DataFrame:
-    table = SnapshotTable(spark, table_path, HOST_DAY_SCHEMA, ["host", "day", "trec_id"])
-    _run(host_day_updates(record_stream(spark, source_path)), table, checkpoint)
-    return host_day_counts(table.read())
+    _run(host_day_updates(record_stream(spark, source_path)), table_path, checkpoint)
+    return host_day_counts(newest(read_changes(spark, table_path, HOST_DAY_SCHEMA), ["host", "day", "trec_id"], ["n_records"]))
 
 
 # --- document features ----------------------------------------------------------------
 
-def merge_document_features(table: SnapshotTable, batch: DataFrame, doc_ids: DataFrame,
-                            version: int) -> None:
+def stored_features(spark: SparkSession, table_path: str) -> DataFrame:
+    return newest(read_changes(spark, table_path, FEATURES_SCHEMA), ["doc_id"], ["warc_date", "record_id"])
+
+
+def merge_document_features(batch: DataFrame, doc_ids: DataFrame, table_path: str) -> None:
     """Merge a batch of crawl records into the listed documents' features.
 
     Only documents whose current fetch in the batch is newer than the stored
-    one (by ``warc_date``, then ``record_id``) are extracted and rewritten; an
+    one (by ``warc_date``, then ``record_id``) are extracted and appended; an
     older or replayed fetch leaves the row unchanged.
     """
     listed = C.listed_records(C.trec_id_filter(batch), doc_ids)
     current = C.current_records(listed, key="trec_id",
                                 columns=["record_id", "warc_date", "target_uri", "payload"])
-    stored = table.read(before=version).select(
+    stored = stored_features(batch.sparkSession, table_path).select(
         F.col("doc_id").alias("trec_id"), F.struct("warc_date", "record_id").alias("_stored"))
     newer = (current.join(stored, "trec_id", "left")
              .filter(F.col("_stored").isNull()
@@ -138,18 +132,17 @@ def merge_document_features(table: SnapshotTable, batch: DataFrame, doc_ids: Dat
         "doc_id", "record_id", "warc_date", "url", "title",
         F.size(T.tokenize_col("content")).alias("content_length"),
         F.size(T.tokenize_col("title")).alias("title_length"))
-    table.upsert(updates, version)
+    append_changes(updates, table_path)
 
 
 def run_document_features(spark: SparkSession, source_path: str, doc_ids: DataFrame,
                           pagerank: DataFrame, table_path: str, checkpoint: str) -> DataFrame:
     """Keep listed documents' features current as record files arrive; the
     result joins the fixed PageRank (documents without one are absent)."""
-    table = SnapshotTable(spark, table_path, FEATURES_SCHEMA, ["doc_id"])
     query = (record_stream(spark, source_path).writeStream
-             .foreachBatch(lambda batch, batch_id: merge_document_features(table, batch, doc_ids, batch_id))
+             .foreachBatch(lambda batch, _: merge_document_features(batch, doc_ids, table_path))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return (table.read().join(pagerank, "doc_id")
+    return (stored_features(spark, table_path).join(pagerank, "doc_id")
             .select("doc_id", "url", "title", "content_length", "title_length", "pagerank"))

@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankforge.operators import crawl as C
-from rankforge.operators.documents import document_index, merge_document_index
+from rankforge.operators.documents import document_fetches, document_index
 from rankforge.plans import crawl as P
 from rankforge.sources import lists as L
 from rankforge.sources.tables import read_table
+from rankforge.streaming.jobs import documents_table, merge_documents
 
 
 def _duck(tables_dir, sql):
@@ -109,17 +110,14 @@ def test_qrels_round_trip(spark, odd, scratch):
         L.qrels_scan(bad).collect()
 
 
-def test_document_index_is_order_independent(spark, odd):
+def test_merged_documents_do_not_depend_on_the_batches(spark, odd, scratch):
     records = read_table(spark, odd, "crawl_records")
-    whole = sorted(document_index(records).collect())
-    empty_index = spark.createDataFrame([], document_index(records).schema)
-    seen = spark.createDataFrame([], "record_id string, doc_id string")
-    index = empty_index
+    whole = sorted(document_index(document_fetches(records)).collect())
+    assert documents_table(spark, f"{scratch}/none").count() == 0
     parts = records.randomSplit([1.0, 1.0, 1.0], seed=3)
     for batch in [parts[2], parts[0], parts[1], parts[0]]:
-        index, seen = merge_document_index(index, seen, batch)
-        index, seen = index.cache(), seen.cache()
-    assert sorted(index.collect()) == whole
+        merge_documents(batch, f"{scratch}/documents")
+    assert sorted(documents_table(spark, f"{scratch}/documents").collect()) == whole
 
 
 def test_current_record_tie_break(spark):
