@@ -32,9 +32,12 @@ def cuts(data: np.ndarray) -> np.ndarray:
     return np.unique(np.append(starts[np.searchsorted(starts, ends)], len(data)))
 
 
-def chunk_table(docs: DataFrame) -> DataFrame:
-    """One row per chunk of ``docs`` (doc_id, text): doc_id, ``version`` (a hash
-    of id and text), start and end in bytes, and the chunk's digest."""
+def window_table(docs: DataFrame, min_bytes: int) -> DataFrame:
+    """One row per window of ``docs`` (doc_id, text): doc_id, ``version`` (a hash
+    of id and text), start and end in bytes, and the window's digest.
+
+    A window starts with each chunk and takes as many as give ``min_bytes``.
+    """
     def chunked(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             columns: list[tuple] = []
@@ -43,6 +46,8 @@ def chunk_table(docs: DataFrame) -> DataFrame:
                     data = text.encode()
                     ends = cuts(np.frombuffer(data, np.uint8))
                     starts = np.append(0, ends[:-1])
+                    last = np.searchsorted(ends, starts + min_bytes)
+                    starts, ends = starts[last < len(ends)], ends[last[last < len(ends)]]
                     digests = [xxhash.xxh3_64_intdigest(data[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
                     columns.append((np.full(len(ends), row), starts, ends, np.array(digests, np.uint64).view(np.int64)))
             if columns:
@@ -57,13 +62,13 @@ def chunk_table(docs: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, min_bytes: int = 64) -> DataFrame:
     """Passages of ``docs`` that a document with a smaller id holds too.
 
-    Chunks with one digest are one chunk.  The smallest doc_id keeps it; in the
-    other documents a run of such chunks is a span to remove when it has at
-    least ``min_bytes`` bytes, so chance repeats of a few words stay.  Per
+    Single chunks are so short that many occur somewhere else by chance, so
+    windows of chunks with at least ``min_bytes`` bytes are compared.  The
+    smallest doc_id keeps a window; in the others it is a span to remove.  Per
     document with spans: doc_id, version, ``spans`` (start and end in bytes)
     and ``first_ids``, the documents that keep the passages.
     """
-    chunks = saved(chunk_table(docs))
+    chunks = saved(window_table(docs, min_bytes))
     shared = (chunks.groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
               .filter("first_id < last_id").drop("last_id"))
     found = (chunks.join(shared, "digest").filter("doc_id > first_id").groupBy("doc_id", "version")
@@ -71,7 +76,7 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 64) -> DataFrame:
 
     def runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            merged = [_runs(found, min_bytes) for found in batch.pop("found")]
+            merged = [_runs(found) for found in batch.pop("found")]
             batch = batch.assign(spans=[spans for spans, _ in merged], first_ids=[ids for _, ids in merged])
             yield batch[batch["spans"].map(len) > 0]
 
@@ -80,15 +85,14 @@ def repeated_spans(docs: DataFrame, min_bytes: int = 64) -> DataFrame:
                                    f"first_ids array<{id_type}>")
 
 
-def _runs(chunks: list[dict], min_bytes: int) -> tuple[list[dict], list]:
-    """Join touching chunks and keep the runs that are long enough."""
+def _runs(windows: list[dict]) -> tuple[list[dict], list]:
+    """Join windows that touch or overlap."""
     runs: list[dict] = []
-    for chunk in chunks:
-        if not runs or runs[-1]["end"] != chunk["start"]:
-            runs.append({"start": chunk["start"], "end": chunk["end"], "ids": set()})
-        runs[-1]["end"] = chunk["end"]
-        runs[-1]["ids"].add(chunk["first_id"])
-    runs = [run for run in runs if run["end"] - run["start"] >= min_bytes]
+    for window in windows:
+        if not runs or runs[-1]["end"] < window["start"]:
+            runs.append({"start": window["start"], "end": window["end"], "ids": set()})
+        runs[-1]["end"] = max(runs[-1]["end"], window["end"])
+        runs[-1]["ids"].add(window["first_id"])
     return ([{"start": r["start"], "end": r["end"]} for r in runs], sorted(set().union(*(r["ids"] for r in runs))))
 
 

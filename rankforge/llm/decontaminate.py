@@ -190,9 +190,14 @@ def _report(ids, starts, terms, term_starts, positions, item_ids, windows, frequ
         "items": pa.array(lists[True], pa.list_(value)), "near_items": pa.array(lists[False], pa.list_(value))})
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame, length: int = 10) -> DataFrame:
-    """``docs`` without the rows that repeat any phrase of ``items``."""
+def drop_contaminated(docs: DataFrame, items: DataFrame, length: int = 10, least_words: int = 1) -> DataFrame:
+    """``docs`` without the rows that repeat any phrase of ``items``.
+
+    Items of fewer than ``least_words`` words are left out: a text about Paris
+    need not have leaked from an item that says "Paris".
+    """
     rows = keyed(docs)
+    items = items.filter(F.regexp_count(F.col("text"), F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")) >= least_words)
     found = contamination(rows.select(F.col(ROW_KEY).alias("doc_id"), "text"), items, length, slop=0)
     dirty = found.filter("n_hit > 0").select(F.col("doc_id").alias(ROW_KEY))
-    return rows.join(dirty, ROW_KEY, "left_anti").drop(ROW_KEY)
+    return rows.join(dirty, ROW_KEY, "left_anti").select(docs.columns)

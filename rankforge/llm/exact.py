@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankforge.llm.shared import lower_ascii, saved, shared_folder
+from rankforge.llm.shared import ROW_KEY, keyed, lower_ascii, saved, shared_folder
 
 # State lies on disk.  Without preallocation each of the many small stores
 # takes only the space its keys need.
@@ -20,18 +20,19 @@ def sha256_of(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
 
-def digest_state(arrivals: DataFrame) -> DataFrame:
+def digest_state(arrivals: DataFrame, folder: str) -> DataFrame:
     """Run saved ``arrivals`` (digest, doc_id, locator) through a stream whose
     RocksDB state keeps, per digest, the winning identifier with its locator
     and the number of rows; return that state as a table.
 
     The state has no watermark: a digest is recognised however much later its
-    copy arrives.  The checkpoint lies in the shared folder, so a lost executor
-    resumes from the last finished batch.
+    copy arrives.  ``folder`` holds the arrivals and the stream's checkpoint, so
+    a lost executor resumes from the last finished batch, and a later call with
+    the same folder goes on where this one ends.
     """
     spark = arrivals.sparkSession
-    source, state = shared_folder(spark), shared_folder(spark)
-    arrivals.write.parquet(source)
+    source, state = f"{folder}/arrivals", f"{folder}/checkpoint"
+    arrivals.write.mode("append").parquet(source)
     stream = spark.readStream.schema(arrivals.schema).parquet(source)
     groups = stream.groupBy("digest").agg(F.max(F.struct("doc_id", "locator")), F.count(F.lit(1)))
     previous = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
@@ -49,31 +50,37 @@ def digest_state(arrivals: DataFrame) -> DataFrame:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def exact_duplicates(docs: DataFrame, digest=sha256_of) -> DataFrame:
+def exact_duplicates(docs: DataFrame, digest=sha256_of, state: str | None = None) -> DataFrame:
     """Per row of ``docs`` (doc_id, text): the row of equal text that stays.
 
     Texts are equal when identical after lower-casing A-Z; null counts as
     empty.  The largest ``doc_id`` stays (null loses to any), and of repeated
     rows with that id exactly one.  Returns doc_id, keep_id, group_size, kept,
-    digest and locator.  An empty table gives no rows; other columns are
-    ignored.
+    digest and locator (the row's key if it has one, see ``shared.placed``).
+    An empty table gives no rows; other columns are ignored.
 
-    Digests find the candidates.  Full texts then confirm them: a digest that
-    stands for several texts is grouped again by text, so a weak ``digest``
-    costs time, never correctness.
+    Digests find the candidates, and full texts then confirm those with several
+    rows: a digest that stands for several texts is grouped again by text, so a
+    weak ``digest`` costs time, never correctness.
+
+    With a ``state`` folder, rows of earlier deliveries with the same folder
+    count as well and may be the ones that stay.  Their texts are no longer at
+    hand, so such hits rest on the digest alone; keep the default one then.
     """
     text = lower_ascii(F.coalesce(F.col("text"), F.lit("")))
+    locator = F.col(ROW_KEY) if ROW_KEY in docs.columns else F.monotonically_increasing_id()
     texts = docs.select("doc_id", text.alias("text")).withColumn("digest", digest(F.col("text")))
-    arrivals = saved(texts.select("digest", "doc_id", F.monotonically_increasing_id().alias("locator")))
-    groups = digest_state(arrivals)
+    arrivals = saved(docs.select(digest(text).alias("digest"), "doc_id", locator.alias("locator")))
+    groups = digest_state(arrivals, state or shared_folder(docs.sparkSession))
     # Copies within a task collapse before the shuffle, so a large group moves few texts.
-    several = saved(texts.select("digest", "text").distinct()
-                    .groupBy("digest").count().filter("count > 1").select("digest"))
+    several = saved(texts.join(groups.filter("group_size > 1").select("digest"), "digest", "left_semi")
+                    .groupBy("digest").agg(F.min("text").alias("least"), F.max("text").alias("most"))
+                    .filter("least != most").select("digest"))
     if not several.isEmpty():
         groups, arrivals = split_collisions(texts, several, groups, arrivals)
     return (arrivals.join(groups, "digest")
             .select("doc_id", F.col("keeper.doc_id").alias("keep_id"), "group_size",
-                    (F.col("locator") == F.col("keeper.locator")).alias("kept"), "digest", "locator"))
+                    (F.struct("doc_id", "locator").eqNullSafe(F.col("keeper"))).alias("kept"), "digest", "locator"))
 
 
 def split_collisions(texts: DataFrame, several: DataFrame, groups: DataFrame,
@@ -90,8 +97,7 @@ def split_collisions(texts: DataFrame, several: DataFrame, groups: DataFrame,
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row left of each group of equal texts, columns as they were."""
-    kept = exact_duplicates(docs).filter("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest"))
-    found = docs.withColumn("_digest", sha256_of(lower_ascii(F.coalesce(F.col("text"), F.lit("")))))
-    same = found["doc_id"].eqNullSafe(kept["_id"]) & (found["_digest"] == kept["_digest"])
-    return (found.join(kept, same, "left_semi")
-            .dropDuplicates(["doc_id", "_digest"]).drop("_digest"))
+    rows = keyed(docs)
+    kept = exact_duplicates(rows).filter("kept").select(F.col("locator").alias(ROW_KEY))
+    found = rows.join(kept, ROW_KEY, "left_semi")
+    return found.select(docs.columns)

@@ -77,4 +77,4 @@ def take_mixture(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs`` that ``mix`` takes, with ``copies``, how often each one is taken."""
     rows = keyed(docs.drop("copies"))
     taken = mix(rows, carry=(ROW_KEY,), **options).filter("copies > 0").select(ROW_KEY, "copies")
-    return rows.join(taken, ROW_KEY).drop(ROW_KEY)
+    return rows.join(taken, ROW_KEY).select(*[c for c in docs.columns if c != "copies"], "copies")

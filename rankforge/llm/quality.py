@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankforge.llm.shared import saved
 
+WORD_BUCKETS = 1 << 16
+
 
 def features(text: Column) -> dict[str, Column]:
     """Numbers about the look of a text, each between 0 and about 10."""
@@ -51,48 +54,74 @@ def _strength(groups: DataFrame, mean: float, total: str = "good", rows: str = "
     return min(max(within / between - 1, 1.0), 1e6) if between > 0 else 1e6
 
 
-def quality(docs: DataFrame, labelled: DataFrame, site: str = "source", path: str = "lang",
-            max_rows: int = 20_000) -> DataFrame:
+def fit_evidence(labelled: DataFrame):
+    """A classifier of ``labelled`` (text, label) by its words and its look, or
+    None unless both labels occur.
+
+    The rows, a bounded sample, are sorted into one partition first, so that
+    the same rows give the same model however they were stored.
+    """
+    sample = saved(labelled.repartition(1).sortWithinPartitions(F.xxhash64("text"), "text", "label"))
+    if sample.select("label").distinct().count() < 2:
+        return None
+    look = list(features(F.col("text")))
+    stages = [HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_BUCKETS, binary=True),
+              VectorAssembler(inputCols=["counts", *look], outputCol="features"),
+              LogisticRegression(regParam=0.01, maxIter=50)]
+    return Pipeline(stages=stages).fit(_described(sample.coalesce(1)))
+
+
+def _described(rows: DataFrame) -> DataFrame:
+    """Add the words and the look of ``text``."""
+    return rows.withColumns({"words": F.split(F.lower("text"), r"[^\p{L}\p{N}]+"), **features(F.col("text"))})
+
+
+def quality(docs: DataFrame, labels: DataFrame, site: str = "source", path: str = "lang",
+            max_rows: int = 10_000) -> DataFrame:
     """Probability that each row of ``docs`` is worth training on.
 
-    A logistic regression on the text's look, fitted on about ``max_rows``
-    documents of ``labelled`` (text, quality 0/1), gives each document its own
-    evidence.  The shares of good documents per site and per path of a site are
-    posteriors: a sparse path shrinks toward its site, a sparse site toward the
-    corpus, by as much as the corpus itself suggests.  A document's score moves
-    its own evidence by how far its path differs from the corpus.
+    ``labels`` (doc_id, quality 0/1) rates some documents.  A classifier of
+    words and look, fitted on about ``max_rows`` of them picked by a hash of
+    their id, gives each document its own evidence.  All ratings together give
+    the shares of good documents per site and per path of a site: a sparse path
+    shrinks toward its site, a sparse site toward the corpus, by as much as the
+    ratings themselves suggest.  A document's score moves its own evidence by
+    how far its path differs from the corpus.
 
     Per row: doc_id, document_score, site_score, path_score, score and kept
     (score >= 0.5).  Null texts count as empty, null sites and paths as groups
     of their own.  Repeated rows are each scored; other columns are ignored.
     Without labels of both classes every document scores the same.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    assembler = VectorAssembler(inputCols=list(features(text)), outputCol="features")
-    labelled = labelled.filter("quality in (0, 1)")
-    chosen = F.rand(seed=11) < max_rows / max(labelled.count(), 1)
-    sample = saved(labelled.filter(chosen).select(F.col("quality").cast("double").alias("label"),
-                                                  *[c.alias(k) for k, c in features(text).items()]))
-    rows = docs.select("doc_id", F.coalesce(F.col(site), F.lit("")).alias("site"),
-                       F.coalesce(F.col(path), F.lit("")).alias("path"), *[c.alias(k) for k, c in features(text).items()])
-    if sample.select("label").distinct().count() == 2:
-        model = LogisticRegression(regParam=1e-3, maxIter=50).fit(assembler.transform(sample))
-        own = vector_to_array("probability")[1]
-        rows = model.transform(assembler.transform(rows))
-    else:
-        own = F.lit(0.5)
-    rows = saved(rows.select("doc_id", "site", "path", own.alias("document_score")))
-
-    paths = saved(rows.groupBy("site", "path").agg(F.sum("document_score").alias("good"), F.count(F.lit(1)).alias("n")))
+    labels = labels.filter("quality in (0, 1)").select("doc_id", F.col("quality").cast("double").alias("label"))
+    buckets = 1 << 30
+    bound = int(buckets * min(1.0, max_rows / max(labels.count(), 1)))
+    chosen = labels.filter(F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(buckets)) < bound)
+    text = F.coalesce(F.col("text"), F.lit("")).alias("text")
+    # The chosen labels are about max_rows narrow rows; texts never move for them.
+    model = fit_evidence(docs.select("doc_id", text).join(F.broadcast(chosen), "doc_id").select("text", "label"))
+
+    places = [F.coalesce(F.col(site), F.lit("")).alias("site"), F.coalesce(F.col(path), F.lit("")).alias("path")]
+    rated = docs.select("doc_id", *places).join(labels, "doc_id")
+    paths = saved(rated.groupBy("site", "path").agg(F.sum("label").alias("good"), F.count(F.lit(1)).alias("n")))
     good, n = paths.agg(F.sum("good"), F.sum("n")).first()
     mean = good / n if n else 0.5
     sites = paths.groupBy("site").agg(F.sum("good").alias("site_good"), F.sum("n").alias("site_n"))
     site_prior = _strength(sites, mean, "site_good", "site_n")
     path_prior = _strength(paths, mean)
     sites = sites.withColumn("site_score", (F.col("site_good") + site_prior * mean) / (F.col("site_n") + site_prior))
-    priors = (paths.join(sites, "site").withColumn(
-        "path_score", (F.col("good") + path_prior * F.col("site_score")) / (F.col("n") + path_prior))
-        .select("site", "path", "site_score", "path_score"))
+    paths = paths.join(sites, "site").withColumn(
+        "path_score", (F.col("good") + path_prior * F.col("site_score")) / (F.col("n") + path_prior)).select("site", "path", "path_score")
+
+    rows = docs.select("doc_id", *places, text)
+    if model is None:
+        rows = rows.withColumn("document_score", F.lit(0.5))
+    else:
+        rows = model.transform(_described(rows)).withColumn("document_score", vector_to_array("probability")[1])
+    site_score = F.coalesce("site_score", F.lit(mean))
+    path_score = F.coalesce("path_score", site_score)  # nothing of the path, or the site, was rated
     moved = logit(F.col("document_score")) + logit(F.col("path_score")) - logit(F.lit(mean))
-    return (rows.join(priors, ["site", "path"]).withColumn("score", 1 / (1 + F.exp(-moved)))
-            .select("doc_id", "document_score", "site_score", "path_score", "score", (F.col("score") >= 0.5).alias("kept")))
+    return (rows.select("doc_id", "site", "path", "document_score")
+            .join(sites.select("site", "site_score"), "site", "left").join(paths, ["site", "path"], "left")
+            .select("doc_id", "document_score", site_score.alias("site_score"), path_score.alias("path_score"))
+            .withColumn("score", 1 / (1 + F.exp(-moved))).withColumn("kept", F.col("score") >= 0.5))

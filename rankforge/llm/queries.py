@@ -87,8 +87,7 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, judged by its text and by where it comes from."""
-    docs = table(spark, folder, "documents")
-    return quality(docs, docs.join(table(spark, folder, "labels").select("doc_id", "quality"), "doc_id"))
+    return quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
 
 
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:

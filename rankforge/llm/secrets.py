@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rankforge.llm.shared import saved
@@ -15,9 +17,15 @@ KINDS = {
     "hex": (r"[0-9a-f]{32,}", 0, 32),
     "mixed": (r"[A-Za-z0-9+/_=-]{24,}", 0, 24),
 }
+BATCH = 200
 SPAN = "struct<start:int,rank:int,end:int,kind:string,digest:string>"
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def spans(text: Column, kind: str) -> Column:
     """Array of the kind's leftmost, non-overlapping matches that are long
     enough; positions count code points.
@@ -43,7 +51,18 @@ def spans(text: Column, kind: str) -> Column:
         return F.struct((start + piece["size"]).alias("at"),
                         F.when(long_enough, F.concat(done["found"], F.array(span))).otherwise(done["found"]).alias("found"))
 
-    walked = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), empty.alias("found")), step, lambda done: done["found"])
+    def walk(some: Column, at: Column) -> Column:
+        return F.aggregate(some, F.struct(at.alias("at"), empty.alias("found")), step)
+
+    def in_batches(pieces: Column) -> Column:
+        """Appending copies the list, so a text with very many matches is walked in batches."""
+        def batch(done: Column, n: Column) -> Column:
+            return let(walk(F.slice(pieces, n * BATCH + 1, F.lit(BATCH)), done["at"]), lambda some: F.struct(
+                some["at"].alias("at"), F.concat(done["found"], some["found"]).alias("found")))
+        batches = F.sequence(F.lit(0), F.floor(F.size(pieces) / BATCH).cast("int"))
+        return F.aggregate(batches, F.struct(F.lit(0).alias("at"), empty.alias("found")), batch)["found"]
+
+    walked = let(pieces, in_batches)
     return F.when(text.rlike(pattern), walked).otherwise(empty)
 
 
@@ -73,12 +92,18 @@ def scan_secrets(docs: DataFrame, repository: str = "source", owner: str = "sour
     scanned = docs.select("doc_id", F.coalesce(F.col(repository), F.lit("")).alias("repository"),
                           F.coalesce(F.col(owner), F.lit("")).alias("owner"),
                           named.alias("base"), spans(text, "mixed").alias("mixed"))
-    apart = F.filter("mixed", lambda m: ~F.exists("base", lambda b: (b["start"] < m["end"]) & (m["start"] < b["end"])))
-    rows = saved(scanned.withColumn("mixed", apart).withColumn("row", F.monotonically_increasing_id()))
-
-    each = (rows.filter("size(base) + size(mixed) > 0")
-            .select("row", "repository", "owner", F.explode(F.concat("base", "mixed")).alias("span"))
-            .withColumn("digest", F.col("span.digest")))
+    rows = saved(scanned.withColumn("row", F.monotonically_increasing_id()))
+
+    found = rows.select("row", "repository", "owner", F.explode(F.concat("base", "mixed")).alias("span"))
+    # A mixed token overlaps a named span if one before it ends, or one after it starts, inside it.
+    # Both look back in their own order: Spark adds up such frames row by row.
+    group, up_to_here = Window.partitionBy("row"), (Window.unboundedPreceding, -1)
+    named_span = F.col("span.kind") != "mixed"
+    ends = F.max(F.when(named_span, F.col("span.end"))).over(group.orderBy("span.start", "span.rank").rowsBetween(*up_to_here))
+    starts = F.min(F.when(named_span, F.col("span.start"))).over(group.orderBy(F.desc("span.start"), F.desc("span.rank")).rowsBetween(*up_to_here))
+    overlaps = F.coalesce(ends > F.col("span.start"), F.lit(False)) | F.coalesce(starts < F.col("span.end"), F.lit(False))
+    each = saved(found.withColumn("overlaps", overlaps).filter(named_span | ~F.col("overlaps")).drop("overlaps")
+                 .withColumn("digest", F.col("span.digest")))
     # One row per value and place first, so a value copied everywhere is counted map-side.
     spread = (each.select("digest", "repository", "owner").distinct().groupBy("digest")
               .agg(F.count_distinct("repository").alias("repositories"), F.count_distinct("owner").alias("owners")))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,18 +42,33 @@ def keyed(docs: DataFrame) -> DataFrame:
 
     Ids may be null or shared, so rows are kept or dropped by this key.  It is
     saved because a second computation could number the rows differently.
+    Documents that have the column already are returned as they are.
     """
+    if ROW_KEY in docs.columns:
+        return docs
     return saved(docs.withColumn(ROW_KEY, F.monotonically_increasing_id()))
 
 
+def placed(files: DataFrame) -> DataFrame:
+    """Rows read from Parquet files with ``ROW_KEY`` from their place there.
+
+    The key is the hash of the file's name, with the row's number in the file
+    worked into it, so nothing has to be saved to fix it.  ``files`` must be
+    rows of such files, each at most once; others are numbered by ``keyed``.
+    """
+    try:
+        return files.withColumn(ROW_KEY, F.xxhash64("_metadata.file_path").bitwiseXOR(F.col("_metadata.row_index")))
+    except AnalysisException:
+        return keyed(files)
+
+
 def lower_ascii(text: Column) -> Column:
     """``text`` with A-Z lower-cased and every other character as it is.
 
-    ``lower`` is fast but changes other capitals too, so texts that hold any
-    character with a lower-case form outside A-Z go through ``translate``.
+    ``lower`` is fast but changes other capitals too, so texts that are not pure
+    ASCII go through ``translate``.
     """
-    others = text.rlike(r"[\p{Lu}\p{Lt}\p{Nl}\p{So}&&[^A-Z]]")
-    return F.when(others, F.translate(text, UPPER, LOWER)).otherwise(F.lower(text))
+    return F.when(text.rlike(r"[^\x00-\x7F]"), F.translate(text, UPPER, LOWER)).otherwise(F.lower(text))
 
 
 def running_total(df: DataFrame, group: list[str], order: list[str], value: str, name: str) -> DataFrame:

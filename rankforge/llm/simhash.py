@@ -144,4 +144,4 @@ def drop_near_duplicates(docs: DataFrame, words: int = 3, seed: int = 42) -> Dat
     rows = keyed(docs)
     kept = (_placed(fingerprints(rows, words, seed, (ROW_KEY,))).filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
             .groupBy("root").agg(F.min(ROW_KEY).alias(ROW_KEY)).select(ROW_KEY))
-    return rows.join(kept, ROW_KEY, "left_semi").drop(ROW_KEY)
+    return rows.join(kept, ROW_KEY, "left_semi").select(docs.columns)

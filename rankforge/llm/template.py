@@ -28,6 +28,7 @@ from rankforge.llm.shared import saved
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
+    r"|<svg(?=[\s/>])[^>]*/>"
     r"|<(script|style|noscript|template|iframe|svg|title|textarea|select)(?=[\s/>])[^>]*>.*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*"|'[^']*')*+)>"""
     r"|<[a-z/!?][^>]*>", re.IGNORECASE | re.DOTALL)
@@ -45,6 +46,13 @@ SIDE_WORDS = frozenset(
     "replies share sharing sidebar social sponsor sponsored subscribe toolbar widget".split())
 
 
+# Page builders put the first on any block of the main text, and all of them on blocks of an article.
+NEUTRAL_IN_MAIN = frozenset(["widget"])
+NEUTRAL_IN_ARTICLE = frozenset(["widget", "social", "banner", "promo", "sidebar", "toolbar"])
+COMMENTS = re.compile(r"(?:comments?|replies|disqus)(?![a-z0-9])", re.IGNORECASE)
+HEADING = re.compile(r"/h[1-6](?:/|\Z)")
+
+
 @dataclass
 class Block:
     path: str
@@ -60,7 +68,7 @@ class Block:
 
 def read_page(markup: str) -> tuple[list[str], list[Block]]:
     """The paths of the page's elements, and its texts block by block."""
-    open_tags: list[tuple[str, str, bool, bool]] = [("", "", False, False)]  # name, path, main, side
+    open_tags: list[tuple[str, str, bool, bool, bool]] = [("", "", False, False, False)]  # name, path, main, side, comments
     paths, blocks, links, at = [], [Block("", False, False)], 0, 0
     for token in TOKEN.finditer(markup):
         blocks[-1].parts.append(markup[at:token.start()])
@@ -74,6 +82,8 @@ def read_page(markup: str) -> tuple[list[str], list[Block]]:
         if name == "a":
             links = 0 if token[2] else 1
         words = set(re.split(r"[^a-z0-9]+", " ".join(map("".join, ATTRIBUTE.findall(token[4]))).lower())) if token[4] else ()
+        if open_tags[-1][2] and words:
+            words = words - (NEUTRAL_IN_ARTICLE if any(tag[0] == "article" for tag in open_tags) else NEUTRAL_IN_MAIN)
         side_words = not SIDE_WORDS.isdisjoint(words) and name not in ("html", "body")
         if name in INLINE and not side_words and not (token[2] and open_tags[-1][0] == name):
             continue
@@ -84,20 +94,26 @@ def read_page(markup: str) -> tuple[list[str], list[Block]]:
         else:
             while open_tags[-1][0] in ("p", *INLINE) and name not in INLINE:  # a new block ends an open paragraph
                 open_tags.pop()
-            _, path, main, side = open_tags[-1]
+            _, path, main, side, replies = open_tags[-1]
             path = f"{path}/{name}"
-            if name in MAIN and not any(tag[0] == "article" for tag in open_tags):
-                side = False  # marks on or around the article say nothing of its text; an article inside it may be a comment
+            replies = replies or (name not in ("html", "body") and _is_comment(token[4]))
+            if name in MAIN and not replies and not any(tag[0] == "article" for tag in open_tags):
+                side = False  # other marks on or around the article say nothing of its text
             else:
                 side = side or side_words or name in SIDE or (name == "header" and not main)
-            open_tags.append((name, path, main or name in MAIN, side))
+            open_tags.append((name, path, main or name in MAIN, side, replies))
             paths.append(path)
-        _, path, main, side = open_tags[-1]
+        _, path, main, side, _ = open_tags[-1]
         blocks.append(Block(path, main, side))
     blocks[-1].parts.append(markup[at:])
     return paths, [block for block in blocks if block.text]
 
 
+def _is_comment(attributes: str | None) -> bool:
+    """Does a class, id or role name reader comments, as ``comment-list`` does and ``no-comments`` does not?"""
+    return any(COMMENTS.match(name) for found in ATTRIBUTE.findall(attributes or "") for name in "".join(found).split())
+
+
 def _digest(path: str, text: str = "") -> int:
     return xxhash.xxh3_64_intdigest(f"{path}\0{text}".encode()) - (1 << 63)
 
@@ -163,7 +179,8 @@ def template_texts(pages: DataFrame, min_pages: int = 3) -> DataFrame:
 def main_text(markup: str, template: set[int]) -> str:
     """The text of the slots that hold the page's article."""
     _, blocks = read_page(markup)
-    slots = [b for b in blocks if _digest(b.path, b.text) not in template] if template else blocks
+    # Headings such as "Ingredients" stand in every article of a host and still belong to it.
+    slots = [b for b in blocks if _digest(b.path, b.text) not in template or (b.main and HEADING.search(b.path))]
     # An article without any text of its own is a copy of those on other pages, and stays.
     kept = [b for b in slots if b.main and not b.side] or [b for b in blocks if b.main and not b.side]
     if not kept:  # no element is named as the article: what neither surrounds it nor is mostly links

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,6 +28,24 @@ def load_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+# White space so long that the pre-tokenizer would give up on it.
+LONG_SPACE = re.compile(r"([^\S\x1c-\x1f]{1000,})")
+
+
+def encode_text(encoding: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a whole text, whatever it holds.
+
+    Long white space is one pre-token, but for a last character before more
+    text, which starts the next one; it is encoded apart from the rest.
+    """
+    parts = LONG_SPACE.split(text)
+    tokens = encoding.encode_ordinary(parts[0])
+    for space, rest in zip(parts[1::2], parts[2::2], strict=True):
+        whole, start = (space[:-1], space[-1]) if rest else (space, "")
+        tokens += encoding._encode_single_piece(whole) + encoding.encode_ordinary(start + rest)
+    return tokens
+
+
 def allocate(token_ends: np.ndarray, section_ends: np.ndarray, rule: str) -> np.ndarray:
     """Tokens per section.  Both arrays hold byte offsets and tile the text.
 
@@ -71,7 +90,7 @@ def token_counts(docs: DataFrame, ranks_path: str, rule: str = "first") -> DataF
             for text in batch.pop("text"):
                 lines = (text or "").split("\n")
                 lines = [line + "\n" for line in lines[:-1]] + ([lines[-1]] if lines[-1] else [])
-                tokens = encoding.encode_ordinary(text or "")
+                tokens = encode_text(encoding, text or "")
                 totals.append(len(tokens))
                 ends = np.cumsum([len(line.encode()) for line in lines])
                 counts = allocate(np.cumsum(sizes[tokens]), ends, rule) if tokens else []

@@ -206,14 +206,14 @@ def _scorer(model: ToxicityModel):
     return evidence
 
 
-def toxicity(docs: DataFrame, model: ToxicityModel | None) -> DataFrame:
-    """``docs`` with ``score``, the probability that the text is toxic.
+def toxicity(docs: DataFrame, model: ToxicityModel | None, name: str = "score") -> DataFrame:
+    """``docs`` with column ``name``, the probability that the text is toxic.
 
     Every word of the whole text counts.  Null and empty texts score like a
-    text without toxic words.  Without a model every score is 0.  A column
-    named ``score`` is replaced.
+    text without toxic words.  Without a model every score is 0.  A column of
+    that name is replaced.
     """
     if model is None:
-        return docs.withColumn("score", F.lit(0.0))
+        return docs.withColumn(name, F.lit(0.0))
     x = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), _scorer(model)("text")))
-    return docs.withColumn("score", 1 / (1 + F.exp(-(x * model.slope + model.offset))))
+    return docs.withColumn(name, 1 / (1 + F.exp(-(x * model.slope + model.offset))))
