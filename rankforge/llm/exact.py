@@ -16,6 +16,9 @@ STATE_SETTINGS = {
 }
 
 
+SALTS = 32
+
+
 def sha256_of(text: Column) -> Column:
     return F.sha2(text.cast("binary"), 256)
 
@@ -72,8 +75,10 @@ def exact_duplicates(docs: DataFrame, digest=sha256_of, state: str | None = None
     texts = docs.select("doc_id", text.alias("text")).withColumn("digest", digest(F.col("text")))
     arrivals = saved(docs.select(digest(text).alias("digest"), "doc_id", locator.alias("locator")))
     groups = digest_state(arrivals, state or shared_folder(docs.sparkSession))
-    # Copies within a task collapse before the shuffle, so a large group moves few texts.
-    several = saved(texts.join(groups.filter("group_size > 1").select("digest"), "digest", "left_semi")
+    # The salt spreads a large group over many tasks, and copies within a task collapse there.
+    repeated = groups.filter("group_size > 1").select("digest", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt"))
+    salted = texts.withColumn("salt", F.pmod(F.monotonically_increasing_id(), F.lit(SALTS)).cast("int"))
+    several = saved(salted.join(repeated, ["digest", "salt"], "left_semi")
                     .groupBy("digest").agg(F.min("text").alias("least"), F.max("text").alias("most"))
                     .filter("least != most").select("digest"))
     if not several.isEmpty():
