@@ -2,7 +2,8 @@
 
 Jobs: ``fit`` (text model), ``features`` (document features under a saved
 model), ``normalize`` (per-query normalization of LETOR files), ``folds``
-(chunks and cross-validation folds of LETOR files), ``audit`` (quarantined
+(chunks and cross-validation folds of LETOR files), ``merge`` (received LETOR files
+into existing ones), ``extend`` (LETOR files by the crawl's features), ``audit`` (quarantined
 records and input reports) and ``all`` (crawl to folds).  Run a job with ``--help`` for its options.
 """
 
@@ -38,6 +39,14 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True)
     p.add_argument("--k", type=int, default=5)
     p.add_argument("--seed", type=int, default=42)
+    p = sub.add_parser("merge")
+    p.add_argument("--letor", required=True)
+    p.add_argument("--received", required=True)
+    p.add_argument("--out", required=True)
+    p = sub.add_parser("extend")
+    crawl_args(p)
+    for name in ("--letor", "--pagerank", "--topics", "--out"):
+        p.add_argument(name, required=True)
     p = sub.add_parser("audit")
     p.add_argument("--out", required=True)
     for name in ("--crawl", "--id-list", "--judgments", "--letor"):
@@ -58,6 +67,11 @@ def main(argv: list[str] | None = None) -> None:
                                    args.crawl_format)
     elif args.job == "normalize":
         letor.normalize_letor_job(spark, args.letor, args.out)
+    elif args.job == "merge":
+        letor.merge_letor_job(spark, args.letor, args.received, args.out)
+    elif args.job == "extend":
+        jobs.extend_letor_job(spark, args.letor, args.crawl, args.id_list, args.pagerank, args.topics, args.out,
+                              args.crawl_format)
     elif args.job == "audit":
         jobs.audit_job(spark, args.out, args.crawl, args.id_list, args.judgments, args.letor,
                        args.crawl_format)

@@ -11,6 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A feature item: anything up to the first ':', then a decimal number.
+NUMBER_ITEM = r"\A[^:]*:([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\z"
+
 
 def _after_colon(item: Column) -> Column:
     return F.get(F.split(item, ":", -1), 1)
@@ -50,6 +53,33 @@ def parse_line(line: Column) -> dict[str, Column]:
     return parts
 
 
+def line_fault(line: Column) -> Column:
+    """The first part of a LETOR line that is damaged: ``comment``, ``relevance``,
+    ``query``, ``feature`` or ``document``; null for a sound line.
+
+    This is stricter than ``parse_line``: a second ``" #"``, a doubled space and
+    infinite values are faults too.
+    """
+    s = F.coalesce(F.regexp_replace(line, r"(?U)\s+\z", ""), F.lit(""))
+    parts = F.split(s, " #", -1)
+    items = F.split(F.get(parts, 0), " ", -1)
+    query = F.coalesce(F.get(items, 1), F.lit(""))
+    first_key = F.get(F.split(F.replace(F.get(parts, 1), F.lit(" = "), F.lit("=")), " ", -1), 0)
+
+    def integer(text: Column, kind: str) -> Column:
+        return text.rlike(r"\A-?[0-9]+\z") & text.try_cast(kind).isNotNull()
+
+    def not_finite(item: Column) -> Column:
+        value = F.regexp_extract(item, NUMBER_ITEM, 1).try_cast("double")
+        return F.coalesce(F.abs(value) == float("inf"), F.lit(True))
+    features = F.slice(items, F.lit(3), F.greatest(F.size(items) - 2, F.lit(0)))
+    return (F.when(F.size(parts) != 2, "comment")
+            .when(~integer(F.get(items, 0), "int"), "relevance")
+            .when(~(query.startswith("qid:") & integer(F.substring(query, 5, 1 << 30), "bigint")), "query")
+            .when(F.exists(features, not_finite), "feature")
+            .when(~F.contains(first_key, F.lit("=")), "document"))
+
+
 def query_of_line(line: Column) -> Column:
     """Query id of an untouched line: the number after ``qid:`` in its second item."""
     return _after_colon(F.get(F.split(line, " ", -1), 1)).cast("bigint")

@@ -1,10 +1,14 @@
-"""A linear ranker trained per fold, evaluated by NDCG at 10 on the test split."""
+"""Linear rankers: one per fold, evaluated by NDCG at 10 on the test split, and one
+for scoring new candidates."""
 
 from __future__ import annotations
 
+from itertools import combinations_with_replacement
+
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankforge.operators.ranking import top_k
@@ -46,3 +50,27 @@ def train_linear_ranker(folds: DataFrame, k: int = 10, reg: float = 0.01) -> Dat
         F.col("fold").cast("int"), F.col("n_train").cast("bigint"),
         F.col("n_queries").cast("bigint").alias("n_test_queries"),
         F.col("ndcg").alias("test_ndcg_at_10"))
+
+
+def ridge_score(rows: DataFrame, columns: list[str], label: str, penalty: float = 1.0) -> Column | None:
+    """The linear score ``b + w.x`` of ``columns`` that fits ``label`` over ``rows`` with
+    the least sum of squared errors plus ``penalty`` times the squares of ``w``.
+
+    One aggregation gives means and covariances; only those few numbers reach
+    the driver, which solves for ``w``.  None without rows.
+    """
+    names = [*columns, label]
+    cells = list(combinations_with_replacement(range(len(names)), 2))
+    found = rows.agg(F.count(F.lit(1)), *[F.avg(c) for c in names],
+                     *[F.covar_pop(F.col(names[i]).cast("double"), F.col(names[j]).cast("double")) for i, j in cells]).first()
+    n, means, covariances = found[0], found[1:len(names) + 1], found[len(names) + 1:]
+    if not n:
+        return None
+    scatter = np.zeros((len(names), len(names)))
+    for (i, j), value in zip(cells, covariances):
+        scatter[i, j] = scatter[j, i] = n * value
+    weights = np.linalg.solve(scatter[:-1, :-1] + penalty * np.eye(len(columns)), scatter[:-1, -1])
+    score = F.lit(float(means[-1] - np.dot(weights, means[:-1])))
+    for name, weight in zip(columns, weights):
+        score = score + F.lit(float(weight)) * F.col(name)
+    return score

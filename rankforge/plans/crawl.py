@@ -16,6 +16,7 @@ from rankforge.operators import scoring as S
 from rankforge.operators.documents import document_fetches, document_index
 from rankforge.operators.extract import drop_failed_records, failed_records
 from rankforge.operators.extract import html_extract as html_extract_records
+from rankforge.operators.web import web_features
 from rankforge.plans.workload import CrawlTables, FeatureWorkload
 
 
@@ -87,6 +88,11 @@ def crawl_document_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return document_index(document_fetches(CrawlTables(spark, tables_dir).crawl_records))
 
 
+def document_web_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Address and link features of every crawled document."""
+    return web_features(CrawlTables(spark, tables_dir).crawl_records)
+
+
 # --- extraction and tokens ----------------------------------------------------
 
 def html_extract(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -149,3 +149,13 @@ def audit_job(spark: SparkSession, out_dir: str, crawl: str | None = None, id_li
         parsed = letor_scan(read_letor_files(spark, letor), strict=False)
         write_table(letor_file_report(parsed), f"{out_dir}/letor_files")
         write_table(letor_quarantine(parsed), f"{out_dir}/letor_quarantine")
+
+
+def extend_letor_job(spark: SparkSession, letor: str, crawl: str, id_list: str, pagerank: str, topics: str,
+                     out_dir: str, crawl_format: str = "parquet") -> None:
+    """Append the crawl's eleven features to existing LETOR files and write the wider set."""
+    from rankforge.plans.ranking import extended_entries
+    from rankforge.sources.letor import letor_scan, read_letor_files
+    tables = _tables(spark, crawl, crawl_format, id_list, pagerank, topics)
+    wider = extended_entries(tables, E.dedupe_entries(letor_scan(read_letor_files(spark, letor))))
+    write_letor(E.letor_lines(wider), out_dir, order=["doc_id", "relevance"])

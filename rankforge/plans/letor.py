@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankforge.config import broadcast_if_small
+from rankforge.operators import featuresets as D
 from rankforge.operators import letor as E
+from rankforge.operators.documents import document_fetches, document_index
 from rankforge.plans.workload import CrawlTables
 from rankforge.sources.letor import letor_lines_by_query as key_lines
 from rankforge.sources.letor import letor_scan as parse_lines
@@ -159,6 +161,38 @@ def qrels_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return repeated_judgments(CrawlTables(spark, tables_dir).judgments)
 
 
+def letor_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Received lines that cannot be used, with the reason."""
+    return D.damaged_lines(CrawlTables(spark, tables_dir).letor_received)
+
+
+def feature_store_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature index after taking in the sound received lines."""
+    return D.merge_entries(_entries(spark, tables_dir), D.sound_entries(CrawlTables(spark, tables_dir).letor_received))
+
+
+def feature_set_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each feature differs between the existing and the received entries."""
+    return D.compare_entries(_entries(spark, tables_dir), D.sound_entries(CrawlTables(spark, tables_dir).letor_received))
+
+
+def screenshot_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents of the LETOR files that lack a screenshot, with the address to render."""
+    t = CrawlTables(spark, tables_dir)
+    return D.screenshot_backlog(_entries(spark, tables_dir), t.asset_files, document_index(document_fetches(t.crawl_records)))
+
+
+def merge_letor_job(spark: SparkSession, letor_path: str, received_path: str, target_dir: str) -> DataFrame:
+    """Merge received LETOR files into existing ones: ``entries`` holds the merged
+    set as LETOR text, ``quarantine`` the damaged received lines with their reason."""
+    from rankforge.sinks.text import write_letor, write_table
+    received = read_letor_files(spark, received_path)
+    write_table(D.damaged_lines(received), f"{target_dir}/quarantine")
+    merged = D.merge_entries(parse_lines(read_letor_files(spark, letor_path)), D.sound_entries(received))
+    write_letor(E.letor_lines(merged), f"{target_dir}/entries", order=["doc_id", "relevance"])
+    return spark.read.parquet(f"{target_dir}/quarantine")
+
+
 def normalize_letor_job(spark: SparkSession, letor_path: str, target_path: str) -> DataFrame:
     """Read LETOR files, normalize per query and write LETOR text."""
     from rankforge.sinks.text import write_letor

@@ -7,7 +7,7 @@ Every function reads the tables folder ``tables_dir`` and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rankforge.config import broadcast_if_small, materialize
@@ -16,8 +16,10 @@ from rankforge.operators import letor as E
 from rankforge.operators import scoring as S
 from rankforge.operators import textmodel as T
 from rankforge.operators import vectors as V
+from rankforge.operators.learning import ridge_score
 from rankforge.operators.ranking import ranking_quality, top_k
-from rankforge.plans.workload import FeatureWorkload
+from rankforge.plans.workload import CrawlTables, FeatureWorkload
+from rankforge.sources.letor import letor_scan
 
 FIELDS = T.FIELDS
 
@@ -152,7 +154,10 @@ def bm25_retrieval_evaluation(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def rerank_candidates(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
     """Each topic's ``k`` best listed documents by content BM25, with all eleven features."""
-    w = FeatureWorkload(spark, tables_dir)
+    return _candidates(FeatureWorkload(spark, tables_dir), k)
+
+
+def _candidates(w: FeatureWorkload, k: int) -> DataFrame:
     w.share_text()
     content = w.query_postings.filter("field = 'content'").select("doc_id", "field", "term", "tf", "dl")
     found = S.pair_scores(content.join(broadcast_if_small(w.query_vectors), ["field", "term"]),
@@ -165,6 +170,38 @@ def rerank_candidates(spark: SparkSession, tables_dir: str, k: int = 100) -> Dat
     return S.assemble_features(best, scores, w.idf_scores, keep=["query_id", "rank", "doc_id"])
 
 
+def learned_reranking(spark: SparkSession, tables_dir: str, k: int = 100) -> DataFrame:
+    """Each topic's ``k`` best documents in the order of a ranker trained on all
+    judged pairs; ties keep their BM25 order.  No judged pairs, no result."""
+    w = FeatureWorkload(spark, tables_dir)
+    candidates = _candidates(w, k).withColumnRenamed("rank", "candidate_rank")
+    score = ridge_score(w.ranking_features(log=True), list(S.FEATURES), "relevance")
+    if score is None:
+        candidates, score = candidates.limit(0), F.lit(0.0)
+    # A window holds at most k rows.
+    order = Window.partitionBy("query_id").orderBy(F.desc(F.round("score", 6)), F.asc("candidate_rank"))
+    return candidates.withColumn("score", score).select(
+        "query_id", F.row_number().over(order).alias("rank"), "doc_id", F.col("candidate_rank").cast("int"), "score")
+
+
+def extended_entries(tables: CrawlTables, entries: DataFrame) -> DataFrame:
+    """``entries`` (query_id, relevance, doc_id, features) whose query is a topic and
+    whose document has features, with the eleven logged features appended."""
+    entries = materialize(entries)
+    w = FeatureWorkload(tables.spark, tables=CrawlTables(tables.spark, tables.tables_dir, **tables.frames | {"judgments": entries}))
+    w.share_text()
+    rows = (entries.join(broadcast_if_small(tables.topics.select("query_id").distinct()), "query_id", "left_semi")
+            .join(w.doc_features.select("doc_id", "pagerank", "content_length", "title_length"), "doc_id"))
+    scored = S.assemble_features(rows, w.pair_scores, w.idf_scores, keep=[*E.ENTRY_KEY, "features"])
+    return scored.select(*E.ENTRY_KEY, F.concat("features", F.array(*S.FEATURES)).alias("features"))
+
+
+def extend_letor_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature index with the crawl's eleven features appended to each entry."""
+    tables = CrawlTables(spark, tables_dir)
+    return extended_entries(tables, E.dedupe_entries(letor_scan(tables.letor_lines)))
+
+
 def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of each pair of the eleven features over all scored pairs."""
     return S.correlations(FeatureWorkload(spark, tables_dir).ranking_features(log=True))

@@ -65,6 +65,7 @@ SCHEMAS = {
     "topics": TOPICS,
     "judgments": JUDGMENTS,
     "letor_lines": LETOR_LINES,
+    "letor_received": LETOR_LINES,
     "asset_files": ASSET_FILES,
     "asset_manifest": ASSET_MANIFEST,
 }

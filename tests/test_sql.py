@@ -9,7 +9,7 @@ from rankforge.plans import crawl, letor
 from rankforge.plans.sql import statements
 
 TABLES = ["crawl_records", "id_list", "pagerank_lines", "topics", "judgments", "letor_lines",
-          "asset_files", "asset_manifest"]
+          "letor_received", "asset_files", "asset_manifest"]
 JOBS = {name: getattr(crawl, name, None) or getattr(letor, name) for name in statements()}
 
 
