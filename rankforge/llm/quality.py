@@ -9,7 +9,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankforge.llm.shared import saved
+from rankforge.llm.shared import lower_ascii, saved
 
 WORD_BUCKETS = 1 << 16
 
@@ -125,3 +125,34 @@ def quality(docs: DataFrame, labels: DataFrame, site: str = "source", path: str
             .join(sites.select("site", "site_score"), "site", "left").join(paths, ["site", "path"], "left")
             .select("doc_id", "document_score", site_score.alias("site_score"), path_score.alias("path_score"))
             .withColumn("score", 1 / (1 + F.exp(-moved))).withColumn("kept", F.col("score") >= 0.5))
+
+
+def place(url: Column) -> tuple[Column, Column]:
+    """Site (A-Z lower-cased, without port) and first directory of an address, each
+    ``""`` when it has none."""
+    after = F.when(F.contains(url, F.lit("://")), F.substring(url, F.instr(url, "://") + 3, F.length(url))).otherwise("")
+    return (lower_ascii(F.regexp_extract(after, r"\A[^/?#:]*", 0)),
+            F.regexp_extract(after, r"\A[^/?#]*/([^/?#]*)/", 1))
+
+
+def neighbour_ratings(pages: DataFrame) -> DataFrame:
+    """Each page's site and directory as the ratings of their other pages show them.
+
+    ``pages`` has page_id, url and quality (null: not rated).  Output: page_id,
+    quality, site, directory, n_site, site_prior, n_directory, directory_prior;
+    a prior is the mean rating, null without ratings.  A page's own rating is
+    taken out of its sums, so no page needs to be compared with another.
+    Repeated rows count each time; a null url has neither site nor directory.
+    """
+    site, directory = place(F.coalesce(F.col("url"), F.lit("")))
+    rows = pages.select("page_id", "quality", site.alias("site"), directory.alias("directory"))
+    directories = rows.groupBy("site", "directory").agg(
+        F.count("quality").alias("directory_n"), F.coalesce(F.sum("quality"), F.lit(0)).alias("directory_sum"))
+    sites = directories.groupBy("site").agg(F.sum("directory_n").alias("site_n"), F.sum("directory_sum").alias("site_sum"))
+    own = F.coalesce(F.col("quality"), F.lit(0))
+
+    def others(level: str) -> list[Column]:
+        n = F.col(f"{level}_n") - F.col("quality").isNotNull().cast("long")
+        return [n.alias(f"n_{level}"), F.try_divide((F.col(f"{level}_sum") - own).cast("double"), n.cast("double")).alias(f"{level}_prior")]
+    return rows.join(directories.join(sites, "site"), ["site", "directory"]).select(
+        "page_id", "quality", "site", "directory", *others("site"), *others("directory"))

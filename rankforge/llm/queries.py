@@ -15,7 +15,7 @@ from rankforge.llm.chunks import remove_repeats
 from rankforge.llm.decontaminate import contamination
 from rankforge.llm.exact import exact_duplicates
 from rankforge.llm.mixture import mix
-from rankforge.llm.quality import quality
+from rankforge.llm.quality import neighbour_ratings, quality
 from rankforge.llm.secrets import scan_secrets
 from rankforge.llm.simhash import near_duplicates
 from rankforge.llm.template import extract_main_text
@@ -90,6 +90,11 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     return quality(table(spark, folder, "documents"), table(spark, folder, "labels"))
 
 
+def quality_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of each page's site and directory by their other rated pages."""
+    return neighbour_ratings(table(spark, folder, "site_pages"))
+
+
 def page_articles(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page."""
     return (extract_main_text(table(spark, folder, "pages"))
