@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -58,17 +58,18 @@ def fit_evidence(labelled: DataFrame):
     """A classifier of ``labelled`` (text, label) by its words and its look, or
     None unless both labels occur.
 
-    The rows, a bounded sample, are sorted into one partition first, so that
-    the same rows give the same model however they were stored.
+    Texts become vectors where they are read.  Only the vectors, of a bounded
+    sample, are sorted into one partition, so that the same rows give the same
+    model however they were stored.
     """
-    sample = saved(labelled.repartition(1).sortWithinPartitions(F.xxhash64("text"), "text", "label"))
+    words = HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_BUCKETS, binary=True)
+    both = VectorAssembler(inputCols=["counts", *features(F.col("text"))], outputCol="features")
+    vectors = both.transform(words.transform(_described(labelled))).select(
+        F.sha2(F.col("text").cast("binary"), 256).alias("key"), "label", "features")
+    sample = saved(vectors.repartition(1).sortWithinPartitions("key", "label"))
     if sample.select("label").distinct().count() < 2:
         return None
-    look = list(features(F.col("text")))
-    stages = [HashingTF(inputCol="words", outputCol="counts", numFeatures=WORD_BUCKETS, binary=True),
-              VectorAssembler(inputCols=["counts", *look], outputCol="features"),
-              LogisticRegression(regParam=0.01, maxIter=50)]
-    return Pipeline(stages=stages).fit(_described(sample.coalesce(1)))
+    return PipelineModel([words, both, LogisticRegression(regParam=0.01, maxIter=50).fit(sample.coalesce(1))])
 
 
 def _described(rows: DataFrame) -> DataFrame:
