@@ -16,6 +16,7 @@ from rankforge.operators import letor as E
 from rankforge.operators import scoring as S
 from rankforge.operators import textmodel as T
 from rankforge.operators import vectors as V
+from rankforge.operators import web
 from rankforge.operators.learning import ridge_score
 from rankforge.operators.ranking import ranking_quality, top_k
 from rankforge.plans.workload import CrawlTables, FeatureWorkload
@@ -202,6 +203,12 @@ def extend_letor_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extended_entries(tables, E.dedupe_entries(letor_scan(tables.letor_lines)))
 
 
+def highlighted_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Judged pages without a query-specific screenshot, with the query's words marked."""
+    t = CrawlTables(spark, tables_dir)
+    return web.highlighted_pages(t.crawl_records, t.topics, t.judgments, t.asset_files)
+
+
 def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of each pair of the eleven features over all scored pairs."""
     return S.correlations(FeatureWorkload(spark, tables_dir).ranking_features(log=True))
