@@ -49,7 +49,8 @@ SIDE_WORDS = frozenset(
 # Page builders put the first on any block of the main text, and all of them on blocks of an article.
 NEUTRAL_IN_MAIN = frozenset(["widget"])
 NEUTRAL_IN_ARTICLE = frozenset(["widget", "social", "banner", "promo", "sidebar", "toolbar"])
-COMMENTS = re.compile(r"(?:comments?|replies|disqus)(?![a-z0-9])", re.IGNORECASE)
+COMMENTS = re.compile(r"(?:(?:post|article|story|page|blog|user|reader)[-_](?=comments|replies))?"
+                      r"(?:comments?|replies|disqus)(?![a-z0-9])", re.IGNORECASE)
 HEADING = re.compile(r"/h[1-6](?:/|\Z)")
 
 
@@ -110,7 +111,8 @@ def read_page(markup: str) -> tuple[list[str], list[Block]]:
 
 
 def _is_comment(attributes: str | None) -> bool:
-    """Does a class, id or role name reader comments, as ``comment-list`` does and ``no-comments`` does not?"""
+    """Does a class, id or role name reader comments, as ``comment-list`` and
+    ``post-comments`` do and ``no-comments`` does not?"""
     return any(COMMENTS.match(name) for found in ATTRIBUTE.findall(attributes or "") for name in "".join(found).split())
 
 
