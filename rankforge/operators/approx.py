@@ -1,12 +1,14 @@
 """Approximate collection statistics for sizing and quick checks.
 
-All three use Spark's mergeable sketches: HyperLogLog++ for distinct counts
-and the Greenwald-Khanna summary for quantiles.  Sketches combine partially on
+All three use Spark's mergeable sketches: HyperLogLog for distinct counts and
+the Greenwald-Khanna summary for quantiles.  Sketches combine partially on
 the map side, so only one small sketch per group and task crosses the shuffle.
 """
 
 from __future__ import annotations
 
+from math import ceil, log2
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,10 +17,17 @@ from rankforge.functions.text import tokenize
 
 
 def approx_distinct_terms(tokens: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """Estimated number of distinct terms per field (no vocabulary cap)."""
+    """Estimated number of distinct terms per field (no vocabulary cap).
+
+    A sketch is one binary value.  ``approx_count_distinct`` would keep it in
+    thousands of columns at this precision.  Terms are hashed first, since
+    sketches skip empty strings and the empty token is a term.
+    """
+    lg_size = ceil(2 * log2(1.04 / rsd))  # the relative error is 1.04 / sqrt(size)
+    sketch = F.hll_sketch_agg(F.xxhash64("term"), lg_size)
     return (tokens.select("field", F.explode("tokens").alias("term"))
             .groupBy("field")
-            .agg(F.approx_count_distinct("term", rsd).cast("double").alias("n_terms_estimate")))
+            .agg(F.hll_sketch_estimate(sketch).cast("double").alias("n_terms_estimate")))
 
 
 def approx_document_frequency(tokens: DataFrame, topics: DataFrame, fields: tuple[str, ...],

@@ -5,6 +5,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from rankforge.operators.approx import approx_distinct_terms
 from rankforge.operators.graph import host_edges, pagerank
 from rankforge.plans import stats
 from rankforge.plans.workload import FeatureWorkload
@@ -73,3 +74,14 @@ def test_linear_ranker_reports_each_fold(spark, small):
     rows = stats.train_linear_ranker(spark, small).collect()
     assert sorted(r.fold for r in rows) == [1, 2, 3, 4, 5]
     assert all(r.test_ndcg_at_10 is None or 0.0 <= r.test_ndcg_at_10 <= 1.0 + 1e-12 for r in rows)
+
+
+def test_distinct_terms_sketch_is_one_value(spark):
+    rows = [("content", ["", "a", "b"]), ("content", ["a", "", "c"]), ("title", [""])]
+    found = approx_distinct_terms(spark.createDataFrame(rows, "field string, tokens array<string>"))
+    assert {r.field: r.n_terms_estimate for r in found.collect()} == {"content": 4.0, "title": 1.0}
+    steps = [found._jdf.queryExecution().sparkPlan()]
+    while steps:
+        step = steps.pop()
+        assert step.output().size() <= 3  # a sketch spread over columns fills memory in every task
+        steps += [step.children().apply(i) for i in range(step.children().size())]
