@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from rankforge.functions.text import tokenize
-from rankforge.operators.extract import html_extract
+from rankforge.operators.extract import drop_failed_records, html_extract
 from tests import brute
 
 TOKEN_CASES = [
@@ -85,3 +85,10 @@ def test_html_extract_on_crawl(spark, request, which):
     assert len(got) == len({d[0] for d in docs})
     for d in docs:
         assert got[d[0]] == (d[4], d[5])
+
+
+def test_texts_are_decoded_once_in_small_batches(spark):
+    docs = drop_failed_records(html_extract(_pages(spark, HTML_CASES)))
+    plan = docs._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("BatchEvalPython") == 1
+    assert "ArrowEvalPython" not in plan  # its batches hold thousands of pages
